@@ -1,0 +1,23 @@
+"""Join-side sizing: broadcast a side only when its row count is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension-style inputs (files, accounts, merchants) at or below this many rows are broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when `df` has at most `max_rows` rows; reads at most max_rows + 1 of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`df` with a broadcast hint if its size is proven bounded, else unchanged.
+
+    Without the hint the planner keeps a shuffle join, and adaptive execution may still
+    broadcast at run time or split skewed partitions.
+    """
+    return F.broadcast(df) if bounded_rows(df, max_rows) else df
