@@ -45,10 +45,19 @@ MERCHANT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in MERCHA
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in spark.checkpoint.dir."""
+    """The shared folder the cluster names in spark.checkpoint.dir.
+
+    A local-mode session without the setting gets a fresh temporary folder, set for the rest
+    of the session; on a cluster the setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="ledgerflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

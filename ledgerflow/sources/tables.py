@@ -9,15 +9,28 @@ record pipeline.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerflow.functions.times import wall_clock_seconds
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def utc_timestamp(df: DataFrame, column: str) -> DataFrame:
+    """A UTC wall-clock column without zone (timestamp_ntz) as an instant (timestamp)."""
+    if dict(df.dtypes).get(column) != "timestamp_ntz":
+        return df
+    micros = F.unix_micros(F.timestamp_seconds(wall_clock_seconds(F.col(column))))
+    fraction = F.date_part(F.lit("SECOND"), F.col(column)) * 1_000_000 % 1_000_000
+    return df.withColumn(column, F.timestamp_micros(micros + fraction.cast("bigint")))
+
+
 def statement_files(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "statement_file").select("path", "account", "arrived_at",
-                                                           "header_text")
+    files = _table(spark, folder, "statement_file").select("path", "account", "arrived_at",
+                                                            "header_text")
+    return utc_timestamp(files, "arrived_at")
 
 
 def statement_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,4 +42,4 @@ def merchant_seed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrichment_replies(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "enrichment_reply")
+    return utc_timestamp(_table(spark, folder, "enrichment_reply"), "received_at")
