@@ -91,7 +91,7 @@ def file_headers(files: DataFrame, specs: AccountSpecs) -> DataFrame:
     row = header_row_of(F.col("account"), specs)
     record = F.when(row > 0, record_at(F.col("header_text"), row))
     fixed = configured_headers(F.col("account"), specs)
-    n = F.when(row > 0, field_count(record)).otherwise(F.size(fixed))
+    n = F.coalesce(F.when(row > 0, field_count(record)).otherwise(F.size(fixed)), F.lit(0))
     return files.select("path", "account", "arrived_at",
                         record.alias("header_record"), n.alias("n_fields"),
                         row.alias("header_row"))
@@ -108,7 +108,9 @@ def header_names(headers: DataFrame, specs: AccountSpecs, width: int) -> DataFra
     fixed = configured_headers(F.col("account"), specs)
     parsed = F.slice(tokenize(F.col("header_record"), width), 1, F.col("n_fields"))
     names = F.when(F.col("header_row") > 0, parsed).otherwise(fixed)
-    return headers.withColumn("names", names)
+    missing = F.col("header_record").isNull() & (F.col("header_row") > 0)
+    return headers.withColumn("names", F.when(missing, F.array().cast("array<string>"))
+                              .otherwise(names))
 
 
 def named(names: Column) -> Column:
@@ -120,9 +122,10 @@ def expected_layouts(names: DataFrame, specs: AccountSpecs,
                      frozen: dict[str, AccountLayout] | None = None) -> dict[str, AccountLayout]:
     """Stored columns per account: those of its earliest file, unless already frozen.
 
-    Only one row per account reaches the driver.
+    A file without any named header field cannot fix an account's columns. Only one row per
+    account reaches the driver.
     """
-    first = (names.groupBy("account")
+    first = (names.where(F.size(named(F.col("names"))) > 0).groupBy("account")
              .agg(F.min_by(named(F.col("names")), F.struct("arrived_at", "path")).alias("names"))
              .collect())
     layouts = dict(frozen or {})
