@@ -23,10 +23,14 @@ def parse_money(raw: Column) -> Column:
     fraction digit can change rounding at four places, so longer fractions are cut first,
     which keeps the rounding exact.
     """
-    digits = money_digits(raw)
-    short = F.regexp_replace(digits, r"(\.[0-9]{5})[0-9]+$", "$1")
-    exact = short.try_cast("decimal(38,5)")
-    rounded = F.round(exact, 4)
+    return money_from_digits(money_digits(raw))
+
+
+def money_from_digits(digits: Column) -> Column:
+    """parse_money from text already reduced to digits, '.' and '-'."""
+    point = F.instr(digits, ".")
+    short = F.when(point > 0, F.substring(digits, 1, point + 5)).otherwise(digits)
+    rounded = F.round(short.try_cast("decimal(38,5)"), 4)
     return F.when(digits.rlike(_NUMBER), rounded.try_cast(MONEY_TYPE))
 
 

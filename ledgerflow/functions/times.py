@@ -13,24 +13,38 @@ from pyspark.sql import functions as F
 
 EASTERN = "America/New_York"
 
-# Accepted layouts, tried after trimming. Month first.
+# Accepted layouts, tried after trimming. Month first. Each is rewritten to one canonical
+# text, MARK + 'year|month|day|hour|minute|second|fraction|zone', then split once; the three
+# layouts cannot match the same text.
+MARK = "\u0001"
 _US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
 _ISO_DATE = (r"^(\d{4})-(\d{2})-(\d{2})"
              r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$")
 _BARE_TIME = r"^(\d{2}):(\d{2}):(\d{2})$"
+_CANONICAL = (
+    (_US_DATE, MARK + "$3|$1|$2|$4|$5|$6||"),
+    (_ISO_DATE, MARK + "$1|$2|$3|$4|$5|$6|$7|$8"),
+    (_BARE_TIME, MARK + "1970|1|1|$1|$2|$3||"),
+)
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    part = F.regexp_extract(text, pattern, idx)
-    return F.when(part != "", part)
+def _canonical(text: Column) -> Column:
+    out = text
+    for pattern, replacement in _CANONICAL:
+        out = F.regexp_replace(out, pattern, replacement)
+    return F.when(out.startswith(MARK), F.substring(out, 2, 1000))
 
 
-def _seconds(sec: Column, fraction: Column | None = None) -> Column:
-    whole = F.coalesce(sec, F.lit("0"))
-    if fraction is None:
-        return whole.cast("decimal(8,6)")
-    frac = F.substring(F.coalesce(fraction, F.lit(".0")), 1, 7)
-    return F.concat(whole, frac).cast("decimal(8,6)")
+def _int(parts: Column, i: int, default: int | None = None) -> Column:
+    value = F.get(parts, i)
+    number = F.when(value != "", value).try_cast("int")
+    return number if default is None else F.coalesce(number, F.lit(default))
+
+
+def datetime_parts(raw: Column) -> Column:
+    """The accepted layouts' fields as array<string>: year, month, day, hour, minute, second,
+    fraction, zone; NULL when the text fits no layout."""
+    return F.split(_canonical(F.trim(raw)), r"\|")
 
 
 def parse_datetime(raw: Column) -> Column:
@@ -40,39 +54,26 @@ def parse_datetime(raw: Column) -> Column:
     optional time, fraction and written offset ('Z' or +HH:MM); and a bare HH:mm:ss, dated
     1970-01-01. Impossible dates and any other text give NULLs.
     """
-    t = F.trim(raw)
-    us = t.rlike(_US_DATE)
-    iso = t.rlike(_ISO_DATE)
-    bare = t.rlike(_BARE_TIME)
-
-    us_year = _group(t, _US_DATE, 3).cast("int")
-    us_year = F.when(F.length(_group(t, _US_DATE, 3)) == 2,
-                     F.when(us_year <= 68, us_year + 2000).otherwise(us_year + 1900)
-                     ).otherwise(us_year)
-    us_ts = F.try_make_timestamp_ntz(
-        us_year, _group(t, _US_DATE, 1).cast("int"), _group(t, _US_DATE, 2).cast("int"),
-        F.coalesce(_group(t, _US_DATE, 4).cast("int"), F.lit(0)),
-        F.coalesce(_group(t, _US_DATE, 5).cast("int"), F.lit(0)),
-        _seconds(_group(t, _US_DATE, 6)))
-
-    iso_ts = F.try_make_timestamp_ntz(
-        _group(t, _ISO_DATE, 1).cast("int"), _group(t, _ISO_DATE, 2).cast("int"),
-        _group(t, _ISO_DATE, 3).cast("int"),
-        F.coalesce(_group(t, _ISO_DATE, 4).cast("int"), F.lit(0)),
-        F.coalesce(_group(t, _ISO_DATE, 5).cast("int"), F.lit(0)),
-        _seconds(_group(t, _ISO_DATE, 6), _group(t, _ISO_DATE, 7)))
-    zone = _group(t, _ISO_DATE, 8)
-    zone_minutes = F.when(zone == "Z", F.lit(0)).otherwise(
+    return parse_datetime_parts(datetime_parts(raw))
+
+
+def parse_datetime_parts(parts: Column) -> Column:
+    """parse_datetime from the fields `datetime_parts` extracted."""
+    year_text = F.get(parts, 0)
+    year = _int(parts, 0)
+    year = F.when(F.length(year_text) == 2,
+                  F.when(year <= 68, year + 2000).otherwise(year + 1900)).otherwise(year)
+    fraction = F.substring(F.concat(F.lit("0"), F.coalesce(F.get(parts, 6), F.lit(""))), 1, 8)
+    seconds = (_int(parts, 5, 0).cast("decimal(8,6)")
+               + F.when(fraction != "0", fraction.try_cast("decimal(8,6)")).otherwise(0))
+    parsed = F.try_make_timestamp_ntz(year, _int(parts, 1), _int(parts, 2), _int(parts, 3, 0),
+                                      _int(parts, 4, 0), seconds.cast("decimal(8,6)"))
+    zone = F.get(parts, 7)
+    zone_minutes = F.when(zone == "Z", F.lit(0)).when(
+        zone != "",
         F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
         * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")))
-
-    bare_ts = F.try_make_timestamp_ntz(
-        F.lit(1970), F.lit(1), F.lit(1),
-        _group(t, _BARE_TIME, 1).cast("int"), _group(t, _BARE_TIME, 2).cast("int"),
-        _seconds(_group(t, _BARE_TIME, 3)))
-
-    parsed = F.when(us, us_ts).when(iso, iso_ts).when(bare, bare_ts)
-    offset = F.when(iso & iso_ts.isNotNull() & zone.isNotNull(), zone_minutes.cast("int"))
+    offset = F.when(parsed.isNotNull(), zone_minutes.cast("int"))
     return F.struct(parsed.alias("parsed"), offset.alias("offset_minutes"))
 
 

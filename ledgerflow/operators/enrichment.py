@@ -22,6 +22,30 @@ REPLY_SCHEMA = "array<struct<" + ", ".join(f"`{k}`: string" for k in REPLY_FIELD
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 DEFAULT_RETRIES = 3
 
+# Reference SQL (DuckDB dialect) over `enrichment_reply`: one row per object of each reply
+# that is a bracketed JSON array of objects, values trimmed, missing keys and nulls as ''.
+PARSE_ENRICHMENT_JSON_SQL = r"""
+WITH arrays AS (
+    SELECT batch_id, attempt, reply FROM enrichment_reply
+    WHERE starts_with(reply, '[') AND ends_with(reply, ']') AND json_valid(reply)
+      AND json_type(reply) = 'ARRAY'),
+items AS (
+    SELECT batch_id, attempt, i AS pos, json_extract(reply, '$[' || i || ']') AS item
+    FROM arrays, range(json_array_length(reply)::BIGINT) t(i)),
+whole AS (
+    SELECT batch_id, attempt FROM items GROUP BY batch_id, attempt
+    HAVING bool_and(json_type(item) = 'OBJECT'))
+SELECT batch_id, attempt, CAST(pos AS INTEGER) AS pos,
+       regexp_replace(coalesce(json_extract_string(item, '$."merchant"'), ''), '^\s+|\s+$', '', 'g') AS merchant_id,
+       regexp_replace(coalesce(json_extract_string(item, '$."city"'), ''), '^\s+|\s+$', '', 'g') AS city,
+       regexp_replace(coalesce(json_extract_string(item, '$."region"'), ''), '^\s+|\s+$', '', 'g') AS region,
+       regexp_replace(coalesce(json_extract_string(item, '$."country"'), ''), '^\s+|\s+$', '', 'g') AS country,
+       regexp_replace(coalesce(json_extract_string(item, '$."phone_number"'), ''), '^\s+|\s+$', '', 'g') AS phone_number,
+       regexp_replace(coalesce(json_extract_string(item, '$."URL"'), ''), '^\s+|\s+$', '', 'g') AS url,
+       regexp_replace(coalesce(json_extract_string(item, '$."gpt_category"'), ''), '^\s+|\s+$', '', 'g') AS gpt_category
+FROM items JOIN whole USING (batch_id, attempt)
+"""
+
 REPLY_LOG_SCHEMA = ("batch_id bigint, attempt int, merchants array<string>, reply string, "
                     "received_at timestamp")
 
@@ -37,7 +61,8 @@ def parsed_reply(reply: Column) -> Column:
 
 
 def _field(item: Column, key: str) -> Column:
-    return F.trim(F.coalesce(item[key], F.lit("")))
+    value = F.coalesce(item[key], F.lit(""))
+    return F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
 
 
 def parse_enrichment_json(replies: DataFrame) -> DataFrame:

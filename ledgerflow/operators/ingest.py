@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import MONEY_TYPE, money_digits, parse_money, render_money
+from ledgerflow.functions.money import MONEY_TYPE, money_digits, money_from_digits, render_money
 from ledgerflow.functions.text import clean_text, is_missing
-from ledgerflow.functions.times import local_to_epoch, local_to_epoch_real_zone, parse_datetime
-from ledgerflow.spec import DATETIME, NUMERIC
+from ledgerflow.functions.times import (datetime_parts, local_to_epoch, local_to_epoch_real_zone,
+                                        parse_datetime, parse_datetime_parts)
+from ledgerflow.spec import DATETIME, NUMERIC, TEXT
 
 DUPLICATE = "duplicate"
 
@@ -23,46 +24,96 @@ MONTH_RULE = "month_rule"
 REAL_ZONE = "real_zone"
 
 
-def stored_value(raw: Column, kind: Column, time_mode: str = MONTH_RULE) -> Column:
+ALL_KINDS = frozenset({TEXT, NUMERIC, DATETIME})
+
+
+def _by_kind(kind: Column, branches: dict, kinds: frozenset) -> Column:
+    """CASE on the column type, with branches only for the types that can occur."""
+    present = [k for k in (NUMERIC, DATETIME) if k in kinds]
+    if not present:
+        return branches[TEXT]()
+    expr = None
+    for k in present:
+        expr = F.when(kind == k, branches[k]()) if expr is None else expr.when(kind == k,
+                                                                                branches[k]())
+    return expr.otherwise(branches[TEXT]()) if TEXT in kinds else expr
+
+
+def stored_value(raw: Column, kind: Column, time_mode: str = MONTH_RULE,
+                 kinds: frozenset = ALL_KINDS, parsed: Column | None = None,
+                 digits: Column | None = None) -> Column:
     """A raw field as stored, rendered as text: decimal, epoch digits or cleaned text.
 
     `time_mode` picks how statement times become epochs: the month rule or the real
-    America/New_York zone. One store uses one mode throughout.
+    America/New_York zone. One store uses one mode throughout. `parsed` may carry the
+    field's parse_datetime result computed in an earlier projection.
     """
     to_epoch = local_to_epoch_real_zone if time_mode == REAL_ZONE else local_to_epoch
-    return (F.when(kind == NUMERIC, parse_money(raw).cast("string"))
-            .when(kind == DATETIME, to_epoch(parse_datetime(raw)).cast("string"))
-            .otherwise(clean_text(raw)))
+    dt = parsed if parsed is not None else parse_datetime(raw)
+    dg = digits if digits is not None else money_digits(raw)
+    return _by_kind(kind, {
+        NUMERIC: lambda: money_text(dg),
+        DATETIME: lambda: to_epoch(dt).cast("string"),
+        TEXT: lambda: clean_text(raw)}, kinds)
+
+
+def money_text(digits: Column) -> Column:
+    """A NUMERIC field as stored text, from its money digits: the decimal, with a written
+    minus kept on zero."""
+    amount = money_from_digits(digits)
+    return F.when(amount == 0, F.when(digits.startswith("-"), F.lit("-0.0000"))
+                  .otherwise(F.lit("0.0000"))).otherwise(amount.cast("string"))
 
 
-def fingerprint_text(raw: Column, value: Column, kind: Column) -> Column:
+def fingerprint_text(value: Column, kind: Column, kinds: frozenset = ALL_KINDS) -> Column:
     """A stored value as the fingerprint renders it: 'nan' and 'None' stand for missing."""
-    return (F.when(kind == NUMERIC,
-                   render_money(value.cast(MONEY_TYPE), F.coalesce(money_digits(raw), F.lit(""))))
-            .when(kind == DATETIME, F.coalesce(value, F.lit("None")))
-            .otherwise(F.coalesce(value, F.lit("nan"))))
+    return _by_kind(kind, {
+        NUMERIC: lambda: render_money(value.cast(MONEY_TYPE), F.coalesce(value, F.lit(""))),
+        DATETIME: lambda: F.coalesce(value, F.lit("None")),
+        TEXT: lambda: F.coalesce(value, F.lit("nan"))}, kinds)
 
 
-def with_values(records: DataFrame, time_mode: str = MONTH_RULE) -> DataFrame:
+def with_values(records: DataFrame, shape, time_mode: str = MONTH_RULE) -> DataFrame:
     """Adds `values` (stored text per column), `unique_hash` and `missing_required`.
 
     unique_hash is the SHA-256 of the account name followed by the rendered values of the hash
     columns (all columns unless the spec names some), with no separator. missing_required
-    lists the required columns whose raw value is missing, in spec order.
+    lists the required columns whose raw value is missing, in spec order. `shape` (see
+    `layout_widths`) gives the widest lists and the types that occur at each position; every
+    position is written out as its own expression, with branches only for its possible
+    types, so the whole projection compiles to one code-generated stage.
     """
-    values = F.transform(F.col("raw"),
-                         lambda r, i: stored_value(r, F.get(F.col("types"), i), time_mode))
-    recs = records.withColumn("values", values)
-    rendered = F.transform(
-        F.col("hash_positions"),
-        lambda p: fingerprint_text(F.get(F.col("raw"), p), F.get(F.col("values"), p),
-                                   F.get(F.col("types"), p)))
-    digest = F.sha2(F.concat(F.col("account"), F.array_join(rendered, "")), 256)
-    missing = F.filter(
-        F.transform(F.col("required_positions"),
-                    lambda p: F.when(is_missing(F.get(F.col("raw"), p)), F.get(F.col("stored"), p))),
-        lambda x: x.isNotNull())
-    return recs.withColumn("unique_hash", digest).withColumn("missing_required", missing)
+    n_stored, n_hash, n_required = shape.stored, shape.hashed, shape.required
+    raw, kinds = F.col("raw"), F.col("types")
+    # Expensive pieces are bound to columns first, so each regex runs once per field.
+    dates = {i: f"_date{i}" for i in range(n_stored) if DATETIME in shape.kinds[i]}
+    moneys = {i: f"_money{i}" for i in range(n_stored) if NUMERIC in shape.kinds[i]}
+    recs = records.select("*", *[datetime_parts(F.get(raw, i)).alias(f"{n}p")
+                                 for i, n in dates.items()],
+                          *[money_digits(F.get(raw, i)).alias(n) for i, n in moneys.items()])
+    recs = recs.select("*", *[parse_datetime_parts(F.col(f"{n}p")).alias(n)
+                              for n in dates.values()])
+    values = [stored_value(F.get(raw, i), F.get(kinds, i), time_mode, shape.kinds[i],
+                           F.col(dates[i]) if i in dates else None,
+                           F.col(moneys[i]) if i in moneys else None)
+              for i in range(n_stored)]
+    temp = [*dates.values(), *[f"{n}p" for n in dates.values()], *moneys.values()]
+    recs = (recs.withColumn("values", F.slice(F.array(*values), 1, F.size("raw")))
+            .drop(*temp))
+    rendered = F.array(*[fingerprint_text(F.get(F.col("values"), i), F.get(kinds, i),
+                                          shape.kinds[i])
+                         for i in range(n_stored)])
+    recs = recs.withColumn("_rendered", rendered)
+    parts = [F.get(F.col("_rendered"), F.get(F.col("hash_positions"), j)) for j in range(n_hash)]
+    digest = F.sha2(F.concat(F.col("account"), F.concat_ws("", *parts)), 256)
+    missing = []
+    for j in range(n_required):
+        p = F.get(F.col("required_positions"), j)
+        missing.append(F.when(p.isNotNull() & is_missing(F.get(raw, p)), F.get(F.col("stored"), p)))
+    missing_col = (F.array_compact(F.array(*missing)) if missing
+                   else F.array().cast("array<string>"))
+    return (recs.withColumn("unique_hash", digest).withColumn("missing_required", missing_col)
+            .drop("_rendered"))
 
 
 def kept_records(records: DataFrame) -> DataFrame:

@@ -155,21 +155,46 @@ def file_plan(names: DataFrame, layouts: DataFrame) -> DataFrame:
         positions.alias("positions"), "stored", "types", "hash_positions", "required_positions")
 
 
-def data_records(lines: DataFrame, plan: DataFrame, width: int,
+def data_records(lines: DataFrame, plan: DataFrame, width: int, stored_width: int,
                  max_broadcast_files: int | None = None) -> DataFrame:
     """Data records of the planned files with their fields aligned to the stored columns.
 
     Columns: account, source_file, record_no, arrived_at, accepted, blank, fields (this file's
     order, n_fields long) and raw (stored order, NULL where the file lacks the column), plus the
-    layout arrays. The file plan is one row per file and is broadcast when its size allows, so
-    records are never shuffled by file and a large file is not confined to one task.
+    layout arrays. `stored_width` is the widest stored layout; alignment is written out per
+    position so it compiles with the rest of the projection. The file plan is one row per file
+    and is broadcast when its size allows, so records are never shuffled by file and a large
+    file is not confined to one task.
     """
     side = small_side(plan, max_broadcast_files or DEFAULT_BROADCAST_ROWS)
     rec = lines.join(side.withColumnRenamed("path", "source_file"), "source_file", "inner")
     fields = F.slice(tokenize(F.col("line"), width), 1, F.col("n_fields"))
     rec = rec.withColumn("fields", fields)
-    raw = F.transform(F.col("positions"), lambda p: F.when(p > 0, F.get(F.col("fields"), p - 1)))
+    aligned = []
+    for i in range(max(stored_width, 1)):
+        p = F.get(F.col("positions"), i)
+        aligned.append(F.when(p > 0, F.get(F.col("fields"), p - 1)))
+    raw = F.slice(F.array(*aligned), 1, F.size("positions"))
     return rec.select(
         "account", "source_file", "record_no", "arrived_at", "accepted",
         is_blank(F.col("line")).alias("blank"), "names", "fields", raw.alias("raw"),
         "stored", "types", "hash_positions", "required_positions")
+
+
+@dataclass(frozen=True)
+class LayoutShape:
+    """What the record projection must handle: the widest stored layout, hash and required
+    lists, and which column types occur at each stored position across accounts."""
+
+    stored: int
+    hashed: int
+    required: int
+    kinds: tuple[frozenset, ...]
+
+
+def layout_widths(layouts: dict[str, AccountLayout]) -> LayoutShape:
+    values = list(layouts.values())
+    stored = max([len(x.names) for x in values] or [1])
+    kinds = tuple(frozenset(x.types[i] for x in values if i < len(x.types)) for i in range(stored))
+    return LayoutShape(stored, max([len(x.hash_positions) for x in values] or [1]),
+                       max([len(x.required_positions) for x in values] or [0]), kinds)

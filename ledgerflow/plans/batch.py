@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.ingest import (MONTH_RULE, kept_records, rejected_records,
                                          tag_against_history, with_values)
 from ledgerflow.operators.records import (data_records, expected_layouts, file_headers,
-                                          file_plan, header_names, layouts_frame,
-                                          tokenize_width)
+                                          file_plan, header_names, layout_widths,
+                                          layouts_frame, tokenize_width)
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.sources.dropzone import dropzone_scan, file_name
 from ledgerflow.spec import AccountSpecs
@@ -37,22 +37,33 @@ class IngestRun:
     staged: DataFrame
 
 
+@dataclass
+class FilePlan:
+    plan: DataFrame
+    width: int
+    shape: object
+
+
 def plan_files(spark: SparkSession, store: LedgerStore, files: DataFrame,
-               specs: AccountSpecs) -> tuple[DataFrame, int]:
-    """Header layouts and accept/reject decisions for listed files; freezes new layouts."""
-    headers = file_headers(files, specs)
+               specs: AccountSpecs) -> FilePlan:
+    """Header layouts and accept/reject decisions for listed files; freezes new layouts.
+
+    The plan has one row per file; it is computed once and kept in memory for the run.
+    """
+    headers = file_headers(files, specs).persist()
     width = tokenize_width(headers)
-    names = header_names(headers, specs, width)
+    names = header_names(headers, specs, width).persist()
     layouts = expected_layouts(names, specs, frozen=store.layouts())
     store.save_layouts(layouts)
-    plan = file_plan(names, layouts_frame(spark, layouts))
-    return plan, width
+    plan = file_plan(names, layouts_frame(spark, layouts)).persist()
+    return FilePlan(plan, width, layout_widths(layouts))
 
 
-def stage_records(store: LedgerStore, lines: DataFrame, plan: DataFrame, width: int,
-                  load_id: int, time_mode: str = MONTH_RULE) -> DataFrame:
+def stage_records(store: LedgerStore, lines: DataFrame, fp: FilePlan, load_id: int,
+                  time_mode: str = MONTH_RULE) -> DataFrame:
     """Tokenizes, aligns, types and fingerprints every record once, and writes the result."""
-    records = with_values(data_records(lines, plan, width), time_mode)
+    records = with_values(data_records(lines, fp.plan, fp.width, fp.shape.stored), fp.shape,
+                          time_mode)
     cols = ["account", "source_file", "record_no", "arrived_at", "accepted", "blank", "values",
             "unique_hash", "missing_required"]
     return store.write_staging(records.select(*cols), load_id)
@@ -139,12 +150,12 @@ def ingest(spark: SparkSession, store: LedgerStore, files: DataFrame, lines: Dat
     specs = specs or AccountSpecs.default()
     listed = dropzone_scan(files, root)
     load_id = load_id if load_id is not None else store.next_load_id()
-    plan, width = plan_files(spark, store, listed, specs)
-    staged = stage_records(store, lines, plan, width, load_id, time_mode)
+    fp = plan_files(spark, store, listed, specs)
+    staged = stage_records(store, lines, fp, load_id, time_mode)
     append_raw(store, staged, load_id, created)
     write_rejects(store, staged, load_id)
-    write_quarantine(store, plan, load_id)
-    return IngestRun(store, load_id, plan, staged)
+    write_quarantine(store, fp.plan, load_id)
+    return IngestRun(store, load_id, fp.plan, staged)
 
 
 def batch_ingest(spark: SparkSession, store: LedgerStore, files: DataFrame, lines: DataFrame,

@@ -40,7 +40,8 @@ def parsed_files(spark: SparkSession, d: str, specs: AccountSpecs | None = None)
     names = rec.header_names(headers, specs, width)
     layouts = rec.expected_layouts(names, specs)
     plan = rec.file_plan(names, rec.layouts_frame(spark, layouts))
-    records = rec.data_records(tables.statement_lines(spark, d), plan, width)
+    stored_width = rec.layout_widths(layouts).stored
+    records = rec.data_records(tables.statement_lines(spark, d), plan, width, stored_width)
     return plan, records
 
 

@@ -29,3 +29,13 @@ def dropzone_scan(files: DataFrame, root: str = "dropzone") -> DataFrame:
 
 def file_name(path_col) -> F.Column:
     return F.regexp_extract(path_col, r"([^/]+)$", 1)
+
+
+# Reference SQL (DuckDB dialect) over a `statement_file` table: the files a drop zone offers.
+DROPZONE_SCAN_SQL = r"""
+SELECT path,
+       regexp_extract(path, '^dropzone/([^/]+)/([^/]+\.[cC][sS][vV])$', 1) AS account,
+       arrived_at
+FROM statement_file
+WHERE regexp_matches(path, '^dropzone/([^/]+)/([^/]+\.[cC][sS][vV])$')
+"""
