@@ -22,17 +22,31 @@ def field_count(record: Column) -> Column:
     return F.size(F.split(record, _FIELD_SEPARATOR))
 
 
-def tokenize(record: Column, width: int) -> Column:
-    """Fields of a record as array<string> of exactly `width` entries.
+def parse_record(record: Column, width: int) -> Column:
+    """A record tokenized to struct<f0..f{width-1}: string>.
 
     Unquoted text is kept exactly, surrounding spaces included. Empty fields and fields past
     the end of the record are NULL; fields past `width` are dropped.
     """
     schema = ", ".join(f"f{i} string" for i in range(width))
-    parsed = F.from_csv(record, schema, CSV_OPTIONS)
+    return F.from_csv(record, schema, CSV_OPTIONS)
+
+
+def struct_fields(parsed: Column, width: int) -> Column:
+    """The fields of a `parse_record` struct column as array<string>."""
     return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
+def tokenize(df, record: str, width: int, out: str):
+    """Adds column `out`: the fields of `record` as array<string> of `width` entries.
+
+    The record is parsed once into its own column, and the array is read from that column.
+    """
+    tmp = f"_{out}_parsed"
+    return (df.withColumn(tmp, parse_record(F.col(record), width))
+            .withColumn(out, struct_fields(F.col(tmp), width)).drop(tmp))
+
+
 def record_at(text: Column, index: Column) -> Column:
     """The index-th (1-based) line of a multi-record text such as a file's header block."""
     return F.get(F.split(text, r"\r?\n"), index - 1)

@@ -34,6 +34,14 @@ def money_from_digits(digits: Column) -> Column:
     return F.when(digits.rlike(_NUMBER), rounded.try_cast(MONEY_TYPE))
 
 
+def render_stored_money(text: Column) -> Column:
+    """Fingerprint text of a stored amount ('25.5000', '-0.0000'): trailing zeros cut down to
+    one decimal, as Python prints a float ('25.5', '-0.0'); 'None' if missing."""
+    cut = (F.when(text.endswith("000"), F.lit(3)).when(text.endswith("00"), F.lit(2))
+           .when(text.endswith("0"), F.lit(1)).otherwise(F.lit(0)))
+    return F.coalesce(F.substring(text, F.lit(1), F.length(text) - cut), F.lit("None"))
+
+
 def render_money(amount: Column, digits: Column) -> Column:
     """Text of an amount as Python prints a float: '25.5', '4.0', '-0.0'; 'None' if missing.
 

@@ -29,9 +29,11 @@ _CANONICAL = (
 
 
 def _canonical(text: Column) -> Column:
-    out = text
-    for pattern, replacement in _CANONICAL:
-        out = F.regexp_replace(out, pattern, replacement)
+    """The canonical text, running only the layout that the text's shape points to."""
+    (us, us_to), (iso, iso_to), (bare, bare_to) = _CANONICAL
+    out = (F.when(F.instr(text, "/") > 0, F.regexp_replace(text, us, us_to))
+           .when(F.substring(text, 5, 1) == "-", F.regexp_replace(text, iso, iso_to))
+           .when(F.substring(text, 3, 1) == ":", F.regexp_replace(text, bare, bare_to)))
     return F.when(out.startswith(MARK), F.substring(out, 2, 1000))
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import MONEY_TYPE, money_digits, money_from_digits, render_money
+from ledgerflow.functions.money import (MONEY_TYPE, money_digits, money_from_digits,
+                                        render_stored_money)
 from ledgerflow.functions.text import clean_text, is_missing
 from ledgerflow.functions.times import (datetime_parts, local_to_epoch, local_to_epoch_real_zone,
                                         parse_datetime, parse_datetime_parts)
@@ -68,7 +69,7 @@ def money_text(digits: Column) -> Column:
 def fingerprint_text(value: Column, kind: Column, kinds: frozenset = ALL_KINDS) -> Column:
     """A stored value as the fingerprint renders it: 'nan' and 'None' stand for missing."""
     return _by_kind(kind, {
-        NUMERIC: lambda: render_money(value.cast(MONEY_TYPE), F.coalesce(value, F.lit(""))),
+        NUMERIC: lambda: render_stored_money(value),
         DATETIME: lambda: F.coalesce(value, F.lit("None")),
         TEXT: lambda: F.coalesce(value, F.lit("nan"))}, kinds)
 
@@ -88,9 +89,12 @@ def with_values(records: DataFrame, shape, time_mode: str = MONTH_RULE) -> DataF
     # Expensive pieces are bound to columns first, so each regex runs once per field.
     dates = {i: f"_date{i}" for i in range(n_stored) if DATETIME in shape.kinds[i]}
     moneys = {i: f"_money{i}" for i in range(n_stored) if NUMERIC in shape.kinds[i]}
-    recs = records.select("*", *[datetime_parts(F.get(raw, i)).alias(f"{n}p")
-                                 for i, n in dates.items()],
-                          *[money_digits(F.get(raw, i)).alias(n) for i, n in moneys.items()])
+    recs = records.select(
+        "*",
+        *[F.when(F.get(kinds, i) == DATETIME, datetime_parts(F.get(raw, i))).alias(f"{n}p")
+          for i, n in dates.items()],
+        *[F.when(F.get(kinds, i) == NUMERIC, money_digits(F.get(raw, i))).alias(n)
+          for i, n in moneys.items()])
     recs = recs.select("*", *[parse_datetime_parts(F.col(f"{n}p")).alias(n)
                               for n in dates.values()])
     values = [stored_value(F.get(raw, i), F.get(kinds, i), time_mode, shape.kinds[i],
@@ -100,12 +104,10 @@ def with_values(records: DataFrame, shape, time_mode: str = MONTH_RULE) -> DataF
     temp = [*dates.values(), *[f"{n}p" for n in dates.values()], *moneys.values()]
     recs = (recs.withColumn("values", F.slice(F.array(*values), 1, F.size("raw")))
             .drop(*temp))
-    rendered = F.array(*[fingerprint_text(F.get(F.col("values"), i), F.get(kinds, i),
-                                          shape.kinds[i])
-                         for i in range(n_stored)])
+    rendered = F.transform(F.col("hash_positions"),
+                           lambda p: fingerprint_text(F.get(F.col("values"), p), F.get(kinds, p)))
     recs = recs.withColumn("_rendered", rendered)
-    parts = [F.get(F.col("_rendered"), F.get(F.col("hash_positions"), j)) for j in range(n_hash)]
-    digest = F.sha2(F.concat(F.col("account"), F.concat_ws("", *parts)), 256)
+    digest = F.sha2(F.concat(F.col("account"), F.array_join(F.col("_rendered"), "")), 256)
     missing = []
     for j in range(n_required):
         p = F.get(F.col("required_positions"), j)

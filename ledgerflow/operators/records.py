@@ -106,11 +106,12 @@ def tokenize_width(headers: DataFrame) -> int:
 def header_names(headers: DataFrame, specs: AccountSpecs, width: int) -> DataFrame:
     """Adds `names`: the header fields in file order, NULL for an empty (unnamed) field."""
     fixed = configured_headers(F.col("account"), specs)
-    parsed = F.slice(tokenize(F.col("header_record"), width), 1, F.col("n_fields"))
+    headers = tokenize(headers, "header_record", width, "_header_fields")
+    parsed = F.slice(F.col("_header_fields"), 1, F.col("n_fields"))
     names = F.when(F.col("header_row") > 0, parsed).otherwise(fixed)
     missing = F.col("header_record").isNull() & (F.col("header_row") > 0)
     return headers.withColumn("names", F.when(missing, F.array().cast("array<string>"))
-                              .otherwise(names))
+                              .otherwise(names)).drop("_header_fields")
 
 
 def named(names: Column) -> Column:
@@ -168,8 +169,8 @@ def data_records(lines: DataFrame, plan: DataFrame, width: int, stored_width: in
     """
     side = small_side(plan, max_broadcast_files or DEFAULT_BROADCAST_ROWS)
     rec = lines.join(side.withColumnRenamed("path", "source_file"), "source_file", "inner")
-    fields = F.slice(tokenize(F.col("line"), width), 1, F.col("n_fields"))
-    rec = rec.withColumn("fields", fields)
+    rec = tokenize(rec, "line", width, "_all_fields")
+    rec = rec.withColumn("fields", F.slice(F.col("_all_fields"), 1, F.col("n_fields")))
     aligned = []
     for i in range(max(stored_width, 1)):
         p = F.get(F.col("positions"), i)
