@@ -86,22 +86,28 @@ def with_values(records: DataFrame, shape, time_mode: str = MONTH_RULE) -> DataF
     """
     n_stored, n_hash, n_required = shape.stored, shape.hashed, shape.required
     raw, kinds = F.col("raw"), F.col("types")
-    # Expensive pieces are bound to columns first, so each regex runs once per field.
+    # Text and money fields are typed by two small lambdas over the field array; dates, the
+    # costly case, get explicit columns at the positions where a date column can occur. The
+    # generated code stays small whatever the number of columns.
+    texts = F.transform(raw, lambda r, i: F.when(F.get(kinds, i) == TEXT, clean_text(r)))
+    amounts = F.transform(raw, lambda r, i: F.when(F.get(kinds, i) == NUMERIC,
+                                                   money_text(money_digits(r))))
     dates = {i: f"_date{i}" for i in range(n_stored) if DATETIME in shape.kinds[i]}
-    moneys = {i: f"_money{i}" for i in range(n_stored) if NUMERIC in shape.kinds[i]}
+    to_epoch = local_to_epoch_real_zone if time_mode == REAL_ZONE else local_to_epoch
     recs = records.select(
-        "*",
+        "*", texts.alias("_texts"), amounts.alias("_amounts"),
         *[F.when(F.get(kinds, i) == DATETIME, datetime_parts(F.get(raw, i))).alias(f"{n}p")
-          for i, n in dates.items()],
-        *[F.when(F.get(kinds, i) == NUMERIC, money_digits(F.get(raw, i))).alias(n)
-          for i, n in moneys.items()])
+          for i, n in dates.items()])
     recs = recs.select("*", *[parse_datetime_parts(F.col(f"{n}p")).alias(n)
                               for n in dates.values()])
-    values = [stored_value(F.get(raw, i), F.get(kinds, i), time_mode, shape.kinds[i],
-                           F.col(dates[i]) if i in dates else None,
-                           F.col(moneys[i]) if i in moneys else None)
-              for i in range(n_stored)]
-    temp = [*dates.values(), *[f"{n}p" for n in dates.values()], *moneys.values()]
+    values = []
+    for i in range(n_stored):
+        options = [F.get(F.col("_texts"), i), F.get(F.col("_amounts"), i)]
+        if i in dates:
+            options.append(F.when(F.get(kinds, i) == DATETIME,
+                                  to_epoch(F.col(dates[i])).cast("string")))
+        values.append(F.coalesce(*options))
+    temp = ["_texts", "_amounts", *dates.values(), *[f"{n}p" for n in dates.values()]]
     recs = (recs.withColumn("values", F.slice(F.array(*values), 1, F.size("raw")))
             .drop(*temp))
     rendered = F.transform(F.col("hash_positions"),
