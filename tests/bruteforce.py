@@ -118,7 +118,7 @@ def load(tables_dir, specs=None):
     pat = re.compile(r"^dropzone/([^/]+)/([^/]+\.[cC][sS][vV])$")
     listed = sorted((f for f in files if pat.match(f["path"])),
                     key=lambda f: (f["arrived_at"], f["path"]))
-    stored, seen, raw, rejects = {}, set(), {}, {}
+    stored, seen, raw, rejects, typed = {}, set(), {}, {}, {}
     for f in listed:
         account = pat.match(f["path"])[1]
         spec = specs.get(account)
@@ -155,4 +155,99 @@ def load(tables_dir, specs=None):
             tag = "duplicate" if (account, h) in seen else ""
             seen.add((account, h))
             raw[key] = (account, h, tag)
-    return raw, rejects
+            typed[key] = {c: cleaned[c][0] for c in cols}
+    return raw, rejects, typed
+
+
+LEDGER = ("amexcc", "amexsv", "psecuch", "psecucc", "paypal", "venmo", "chasecc", "citicc",
+          "chasemo", "psecupe", "psecuxd", "psecudr", "mint", "amazon")
+
+
+def _local_date(e):
+    if e is None:
+        return None
+    utc = datetime(1970, 1, 1) + timedelta(seconds=e)
+    hours = 4 if 4 <= utc.month <= 10 else 5
+    return (utc - timedelta(hours=hours)).date()
+
+
+def _neg(v):
+    return None if v is None else -v
+
+
+def ledger(tables_dir):
+    """The unified ledger rows, derived row by row from the sequential loader's output."""
+    raw, _, typed = load(tables_dir)
+    merchants = {m["merchant_id"]: m for m in
+                 pq.read_table(f"{tables_dir}/merchant_seed.parquet").to_pylist()
+                 if m["merchant_id"] is not None}
+    rows = {a: [] for a in LEDGER}
+    for key, (account, h, tag) in raw.items():
+        if account in rows and tag != "duplicate":
+            rows[account].append((h, typed[key]))
+    short = lambda h: h[:5] + "..." + h[-4:]
+    out = []
+    orders = [(v.get("Order Date"), v.get("Total Owed"), v.get("Product Name"), h, v)
+              for h, v in rows["amazon"]]
+    for account in LEDGER:
+        for h, v in rows[account]:
+            g = v.get
+            if account == "amexcc":
+                day = None if g("Date") is None else g("Date") // 86400
+                hits = [o for o in orders if o[0] is not None and day is not None
+                        and o[0] // 86400 == day and g("Amount") is not None
+                        and o[1] == g("Amount")]
+                m = merchants.get(g("Description"))
+                cat = (m or {}).get("category") or g("Category")
+                for o in hits or [None]:
+                    product = o[2] if o else None
+                    note = product if cat == "AMAZON" and product is not None else g("Extended Details")
+                    out.append((short(h), "amexcc", g("Date"), g("Description"), _neg(g("Amount")),
+                                cat, note))
+                continue
+            if account == "amexsv":
+                r = (g("Date"), g("Type"), g("Amount"), None, None)
+            elif account == "venmo":
+                a = g("Amount (total)")
+                pick = None if a is None else (g("To") if a < 0 else g("From"))
+                r = (g("Datetime"), pick if pick is not None else g("Destination"), a, g("Type"),
+                     g("Note"))
+            elif account == "paypal":
+                r = (g("Date"), g("Name") if g("Name") is not None else g("Type"), g("Amount"),
+                     g("Type"), None)
+            elif account in ("psecuch", "psecupe", "psecuxd", "psecudr"):
+                r = (g("Date"), g("Transaction Description"), g("Amount"), g("Category"), g("Note"))
+            elif account == "psecucc":
+                parts = [g("Principal"), g("Interest"), g("Fees")]
+                r = (g("Date"), g("Transaction Description"),
+                     None if None in parts else -sum(parts), g("Category"), g("Note"))
+            elif account == "chasecc":
+                r = (g("Transaction Date"), g("Description"), g("Amount"), g("Category"), g("Memo"))
+            elif account == "citicc":
+                d = g("Debit")
+                r = (g("Date"), g("Description"), -d if d not in (None, 0) else _neg(g("Credit")),
+                     None, None)
+            elif account == "chasemo":
+                r = (g("Date"), g("Description"), g("Amount"), None, None)
+            elif account == "mint":
+                a = g("Amount")
+                note = (g("Description") or "")
+                for part in (g("Labels"), g("Notes")):
+                    if part:
+                        note += ", " + part
+                r = (g("Date"), g("Original Description"),
+                     _neg(a) if g("Transaction Type") == "debit" else a, g("Category"),
+                     note.strip(" "))
+            else:
+                po, oid = g("Purchase Order Number"), g("Order ID")
+                r = (g("Order Date"), g("Product Name"), g("Total Owed"), "AMAZON",
+                     None if po is None or oid is None else po + ", " + oid)
+            label = g("Account Name") if account == "mint" else account
+            out.append((short(h), label, *r))
+    final = []
+    for (uh, acct, epoch, merchant, amount, cat, note) in out:
+        m = merchants.get(merchant) if merchant is not None else None
+        if m:
+            cat = m.get("category") or m.get("tx_category") or cat
+        final.append((uh, acct, _local_date(epoch), merchant, amount, cat, note))
+    return final
