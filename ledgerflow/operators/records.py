@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.csv import field_count, is_blank, record_at, tokenize
-from ledgerflow.operators.sizing import DEFAULT_BROADCAST_ROWS, small_side
+from ledgerflow.operators.sizing import DEFAULT_BROADCAST_ROWS, small_side, spread
 from ledgerflow.spec import AccountSpecs
 
 
@@ -168,7 +168,8 @@ def data_records(lines: DataFrame, plan: DataFrame, width: int, stored_width: in
     file is not confined to one task.
     """
     side = small_side(plan, max_broadcast_files or DEFAULT_BROADCAST_ROWS)
-    rec = lines.join(side.withColumnRenamed("path", "source_file"), "source_file", "inner")
+    rec = spread(lines).join(side.withColumnRenamed("path", "source_file"), "source_file",
+                             "inner")
     rec = tokenize(rec, "line", width, "_all_fields")
     rec = rec.withColumn("fields", F.slice(F.col("_all_fields"), 1, F.col("n_fields")))
     aligned = []

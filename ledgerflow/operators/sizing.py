@@ -21,3 +21,16 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFra
     broadcast at run time or split skewed partitions.
     """
     return F.broadcast(df) if bounded_rows(df, max_rows) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """`df` spread over the cluster's cores when its scan yields fewer partitions than that.
+
+    CPU-heavy per-record work (tokenizing, typing, fingerprinting) then uses every core even
+    when the input arrives as a few large row groups. Inputs already split finer than the
+    default parallelism, as large inputs are, pass through without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
