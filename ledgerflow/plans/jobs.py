@@ -104,8 +104,8 @@ def parse_datetime(spark: SparkSession, d: str) -> DataFrame:
 
 
 def local_to_epoch(spark: SparkSession, d: str) -> DataFrame:
-    return _datetime_raw(spark, d).select(
-        "raw", times.local_to_epoch(times.parse_datetime(F.col("raw"))).alias("epoch"))
+    parsed = _datetime_raw(spark, d).withColumn("_parsed", times.parse_datetime(F.col("raw")))
+    return parsed.select("raw", times.local_to_epoch(F.col("_parsed")).alias("epoch"))
 
 
 def dropzone_scan(spark: SparkSession, d: str) -> DataFrame:
