@@ -20,7 +20,6 @@ from ledgerflow.operators.sizing import small_side
 
 CANONICAL = ("unique_hash", "Account", "tx_date", "tx_merchant", "tx_amount", "tx_category",
              "tx_note")
-LINEAGE = ("source_file", "record_no")
 AMAZON_CATEGORY = "AMAZON"
 
 ColumnFn = Callable[[DataFrame], Column]

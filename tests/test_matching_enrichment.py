@@ -69,3 +69,30 @@ def test_single_matching_pairs_in_order(spark):
     for s in single:
         if s.order_file is not None:
             assert (s.order_file, s.order_record) in candidates[(s.card_file, s.card_record)]
+
+
+def test_live_provider_batches_shrink_and_retry(spark):
+    """A stub provider: cut-off reply for three names, an error once, JSON otherwise.
+
+    The merchant names and metadata are made up for the test.
+    """
+    from ledgerflow.operators.enrichment import call_provider, enrich_merchants
+
+    calls = {"n": 0}
+
+    def provider(names):
+        calls["n"] += 1
+        if len(names) >= 3:
+            return '[{"merchant": "' + names[0] + '", "city": " Cut'
+        if calls["n"] == 2:
+            raise RuntimeError("made-up provider outage")
+        return json.dumps([{"merchant": n, "city": " Town ", "URL": "u"} for n in names])
+
+    pending = spark.createDataFrame([("ALPHA",), ("BETA",), ("GAMMA",), (None,)],
+                                    "merchant_id string").coalesce(1)
+    log = call_provider(pending, provider, batch_size=3)
+    rows = sorted((r.merchant_id, r.city, r.url, r.region)
+                  for r in enrich_merchants(log).collect())
+    assert rows == [("ALPHA", "Town", "u", ""), ("BETA", "Town", "u", "")]
+    attempts = sorted((r.attempt, len(r.merchants), r.reply is None) for r in log.collect())
+    assert attempts == [(1, 3, False), (2, 2, True), (3, 2, False)]
