@@ -153,7 +153,7 @@ def _compare(texts: DataFrame, members: DataFrame, size: int, similarity: float)
     small = F.pmod(F.xxhash64("component"), F.lit(4 * total // BLOCK_SHINGLES + 1))  # small families share tasks
     dealt = (members.join(sizes.select("component", blocks.alias("blocks")), "component")
              .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")))
-    return (texts.join(dealt, "id")
+    return (texts.hint("merge").join(dealt, "id")  # the same plan at every size
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
             .withColumn("task", F.when(F.col("blocks") == 1, small)
