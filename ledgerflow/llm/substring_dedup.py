@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.tables import written
 from ledgerflow.llm.word_hashes import ODD, WordHashes, mixed
 
 #: Passages of more words than this are found wherever they repeat.
@@ -83,7 +84,8 @@ def shared_chunks(docs: DataFrame) -> DataFrame:
                                     "digest": np.concatenate(found)})
 
     kind = docs.schema["id"].dataType.simpleString()
-    each = docs.where("id IS NOT NULL AND text IS NOT NULL").mapInPandas(chunks, f"id {kind}, digest long")
+    each = written(docs.where("id IS NOT NULL AND text IS NOT NULL").mapInPandas(chunks, f"id {kind}, digest long"),
+                   "chunks")
     first = each.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     return (each.join(first.drop("n"), "digest").where("id > first")
             .groupBy("id").agg(F.collect_set("digest").alias("shared")))
