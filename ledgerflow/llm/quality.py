@@ -79,12 +79,13 @@ def _sigmoid(x):
 def fit_ordinal(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, min_docs: int = MIN_DOCS,
                 steps: int = 200, rate: float = 0.3, shrink: float = 1e-5) -> OrdinalModel:
     """Maximum likelihood by AdaGrad over all rows in each step."""
-    rows = np.repeat(np.arange(len(features)), [len(b) for b, _ in features])
-    buckets = np.concatenate([b for b, _ in features]).astype(np.int64)
-    values = np.concatenate([v for _, v in features]).astype(np.float64)
+    rows = np.repeat(np.arange(len(features), dtype=np.int32), [len(b) for b, _ in features])
+    buckets = np.concatenate([b for b, _ in features]).astype(np.int32)
+    values = np.concatenate([v for _, v in features]).astype(np.float32)
     common = np.bincount(buckets, minlength=BUCKETS) >= min_docs
     rows, buckets, values = (x[common[buckets]] for x in (rows, buckets, values))
-    used, at = np.unique(buckets, return_inverse=True)
+    used = np.flatnonzero(np.bincount(buckets, minlength=BUCKETS))
+    at = np.searchsorted(used, buckets).astype(np.int32)
     cuts = np.arange(GRADES - 1)
     above = np.array([(grades > k).mean() for k in cuts]).clip(1e-3, 1 - 1e-3)
     thresholds = np.minimum.accumulate(np.log(1 / above - 1)[::-1])[::-1]
@@ -130,17 +131,17 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, fit_rows: int = FIT_ROWS, i
         known = _WordFeatures()
         for batch in batches:
             found = [text_features(text or "", known) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "grade": batch["grade"], "buckets": [b.tolist() for b, _ in found],
-                                "counts": [v.astype(np.float32).tolist() for _, v in found]})
+            yield pd.DataFrame({"id": batch["id"], "grade": batch["grade"], "buckets": [b.astype(np.int32).tobytes() for b, _ in found],
+                                "counts": [v.astype(np.float32).tobytes() for _, v in found]})
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = (docs.selectExpr(f"`{id_col}` id", f"`{text_col}` text").join(F.broadcast(chosen), "id")
             .select("id", "grade", "text")
-            .mapInPandas(features, f"id {kind}, grade int, buckets array<int>, counts array<float>")
+            .mapInPandas(features, f"id {kind}, grade int, buckets binary, counts binary")
             .toPandas().sort_values(["id", "grade"]))
     if rows.empty:
         return OrdinalModel(np.zeros(BUCKETS), np.full(GRADES - 1, -5.0))
-    pairs = [(np.asarray(b, np.int64), np.asarray(v, float)) for b, v in zip(rows["buckets"], rows["counts"])]
+    pairs = [(np.frombuffer(b, np.int32), np.frombuffer(v, np.float32)) for b, v in zip(rows["buckets"], rows["counts"])]
     return fit_ordinal(pairs, rows["grade"].to_numpy())
 
 
