@@ -9,22 +9,20 @@ from pyspark.sql import DataFrame
 from ledgerflow.operators.merchants import apply_merchant_metadata, merchants_pending
 
 
-def drain(store, seed: DataFrame, fetch: Callable[[DataFrame], DataFrame],
-          max_rounds: int = 10) -> DataFrame:
+def drain(store, seed: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Runs enrichment rounds until one gives no pending merchant new metadata.
 
     Each round reads the latest committed dimension, asks `fetch` for metadata of all pending
     merchants, applies the updates that hit a pending merchant, and commits a new version, so
-    every round starts from a written table rather than a growing lineage. Only the round count
-    and an emptiness check reach the driver.
+    every round starts from a written table rather than a growing lineage. An update fills a
+    merchant's location, so each round leaves fewer merchants pending and the loop ends.
     """
     if store.merchants() is None:
         store.commit_merchants(seed)
-    for _ in range(max_rounds):
+    while True:
         dim = store.merchants()
         pending = merchants_pending(dim, 0)
         updates = fetch(pending).join(pending, "merchant_id", "left_semi")
         if updates.isEmpty():
-            break
+            return dim
         store.commit_merchants(apply_merchant_metadata(dim, updates))
-    return store.merchants()

@@ -149,7 +149,7 @@ def ingest(spark: SparkSession, store: LedgerStore, files: DataFrame, lines: Dat
     """Loads every listed statement file into the store as one run."""
     specs = specs or AccountSpecs.default()
     listed = dropzone_scan(files, root)
-    load_id = load_id if load_id is not None else store.next_load_id()
+    load_id = load_id if load_id is not None else store.load_id()
     fp = plan_files(spark, store, listed, specs)
     staged = stage_records(store, lines, fp, load_id, time_mode)
     append_raw(store, staged, load_id, created)

@@ -203,8 +203,8 @@ def required_columns(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, d: str) -> DataFrame:
-    return _store(spark, d).read("rejects").select("account", "source_file", "record_no",
-                                                    "unique_hash", "missing_columns")
+    return _store(spark, d).rejects().select("account", "source_file", "record_no", "unique_hash",
+                                             "missing_columns")
 
 
 def ingest_manifest(spark: SparkSession, d: str) -> DataFrame:
@@ -447,11 +447,11 @@ def apply_merchant_metadata(spark: SparkSession, d: str) -> DataFrame:
     return fresh.merchants()
 
 
-def merchant_enrichment_drain(spark: SparkSession, d: str, max_rounds: int = 10) -> DataFrame:
+def merchant_enrichment_drain(spark: SparkSession, d: str) -> DataFrame:
     """Repeats pending selection, replayed provider replies and updates until a round
     enriches no pending merchant; returns the final dimension."""
     from ledgerflow.operators.drain import drain
 
     replies = tables.enrichment_replies(spark, d)
     fresh = LedgerStore(spark, new_store_root(spark, "drain"))
-    return drain(fresh, _seed(spark, d), enrichment.replayed_fetch(replies), max_rounds)
+    return drain(fresh, _seed(spark, d), enrichment.replayed_fetch(replies))

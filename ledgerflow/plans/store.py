@@ -4,6 +4,7 @@ Layout under one root folder (any Hadoop-compatible file system):
 
     raw/account=<a>/load_id=<n>/   raw rows of one ingest run, one partition per account
     layouts/                       frozen stored columns per account
+    loads/                         one row per load: its id and what it loaded
     staging/load_id=<n>/           parsed records of one run (lineage cut before tagging)
     rejects/load_id=<n>/           records skipped for a missing required value
     quarantine/load_id=<n>/        files whose columns differ from their account's
@@ -39,6 +40,19 @@ RAW_SCHEMA = T.StructType([
     T.StructField("account", T.StringType()),
 ])
 
+LOAD_SCHEMA = T.StructType([T.StructField("load_id", T.LongType()),
+                            T.StructField("source", T.StringType())])
+REJECT_SCHEMA = T.StructType([
+    T.StructField("account", T.StringType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("record_no", T.LongType()),
+    T.StructField("unique_hash", T.StringType()),
+    T.StructField("missing_columns", T.StringType()),
+    T.StructField("load_id", T.LongType()),
+])
+# What Spark reports for a table that no load has written rows to.
+NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 MERCHANT_COLUMNS = ("merchant_id", "city", "region", "country", "phone_number", "url",
                     "category", "tx_category", "gpt_category")
 MERCHANT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in MERCHANT_COLUMNS])
@@ -76,12 +90,14 @@ class LedgerStore:
         return f"{self.root}/{name}"
 
     def _read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """A table of the store; if it was never written, None or, with a schema, an empty table."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            if schema is None:
-                return None
-            return self.spark.createDataFrame([], schema)
+            return reader.parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() not in NOT_WRITTEN:
+                raise
+            return None if schema is None else self.spark.createDataFrame([], schema)
 
     def _write_load(self, df: DataFrame, name: str, partitions: list[str]) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -112,17 +128,26 @@ class LedgerStore:
         self._layouts = None
 
     # Loads ---------------------------------------------------------------------------------
-    def next_load_id(self) -> int:
-        staging = self._read("staging")
-        if staging is None:
-            return 1
-        last = staging.agg(F.max("load_id")).first()[0]
-        return int(last or 0) + 1
+    def load_id(self, source: str | None = None) -> int:
+        """The id of the load named `source`, or a new one that no load of this store has.
+
+        Ids are recorded before any row is written. So a replayed load gets its own id again and
+        replaces its partial output, and no load ever replaces another one's rows.
+        """
+        loads = self._read("loads", LOAD_SCHEMA)
+        source = source or f"batch-{uuid.uuid4().hex}"
+        known = loads.where(F.col("source") == source).agg(F.min("load_id")).first()[0]
+        if known is not None:
+            return known
+        new = (loads.agg(F.max("load_id")).first()[0] or 0) + 1
+        self.spark.createDataFrame([(new, source)], LOAD_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.path("loads"))
+        return new
 
     def write_staging(self, df: DataFrame, load_id: int) -> DataFrame:
-        self._write_load(df.withColumn("load_id", F.lit(load_id).cast("bigint")), "staging",
-                         ["load_id"])
-        return self.spark.read.parquet(self.path("staging")).where(F.col("load_id") == load_id)
+        df = df.withColumn("load_id", F.lit(load_id).cast("bigint"))
+        self._write_load(df, "staging", ["load_id"])
+        return self._read("staging", df.schema).where(F.col("load_id") == load_id)
 
     def write_raw(self, df: DataFrame) -> None:
         self._write_load(df.select(*[f.name for f in RAW_SCHEMA.fields]), "raw",
@@ -134,6 +159,10 @@ class LedgerStore:
     def read(self, name: str) -> DataFrame | None:
         return self._read(name)
 
+    def rejects(self) -> DataFrame:
+        """Records skipped for a missing required value; no rows if there were none."""
+        return self._read("rejects", REJECT_SCHEMA)
+
     def raw_rows(self) -> DataFrame:
         """Raw rows of every account in the uniform form (values as text in stored order)."""
         return self._read("raw", RAW_SCHEMA)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import drop_zone
+from dropzone_tables import drop_zone
 from ledgerflow.operators.merchants import merchant_refresh
 from ledgerflow.plans import batch, ledger
 from ledgerflow.plans.store import MERCHANT_SCHEMA, LedgerStore, new_store_root
