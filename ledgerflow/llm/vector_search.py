@@ -43,10 +43,10 @@ class Router:
 def neighbour_graph(vectors: np.ndarray, count: int = NEIGHBOURS) -> np.ndarray:
     """The nearest other rows of each row."""
     near = []
-    for i in range(0, len(vectors), 1000):
-        scores = vectors[i:i + 1000] @ vectors.T
+    for i in range(0, len(vectors), 200):
+        scores = vectors[i:i + 200] @ vectors.T
         scores[np.arange(len(scores)), np.arange(i, i + len(scores))] = -np.inf
-        near.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
+        near.append(np.argpartition(-scores, count - 1, axis=1)[:, :count].astype(np.int32))
     return np.concatenate(near)
 
 
