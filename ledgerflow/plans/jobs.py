@@ -427,6 +427,13 @@ def merchant_key_variants(spark: SparkSession, d: str) -> DataFrame:
     return mer.merchant_key_variants(_seed(spark, d))
 
 
+def merchant_dimension_merge(spark: SparkSession, d: str) -> DataFrame:
+    """Merges merchants stored under several spacings and writes the new dimension version."""
+    fresh = LedgerStore(spark, new_store_root(spark, "merchants"))
+    fresh.commit_merchants(mer.merge_key_variants(_seed(spark, d)))
+    return fresh.merchants()
+
+
 def infer_merchant_category(spark: SparkSession, d: str) -> DataFrame:
     return mer.infer_merchant_category(_ledger(spark, d), _seed(spark, d))
 
