@@ -39,7 +39,17 @@ def render_stored_money(text: Column) -> Column:
     one decimal, as Python prints a float ('25.5', '-0.0'); 'None' if missing."""
     cut = (F.when(text.endswith("000"), F.lit(3)).when(text.endswith("00"), F.lit(2))
            .when(text.endswith("0"), F.lit(1)).otherwise(F.lit(0)))
-    return F.coalesce(F.substring(text, F.lit(1), F.length(text) - cut), F.lit("None"))
+    short = F.substring(text, F.lit(1), F.length(text) - cut)
+    return F.coalesce(F.when(F.length(text) > 16, _shortest(text)).otherwise(short), F.lit("None"))
+
+
+def _shortest(text: Column) -> Column:
+    """An amount of more digits than a double holds, with the fewest that give the same double."""
+    number = text.cast("double")
+    exact = number.cast("decimal(24,6)")
+    options = [F.round(exact, n).cast("decimal(24,4)") for n in (1, 2, 3, 4)]
+    fitting = F.coalesce(*[F.when(o.cast("double") == number, o) for o in options])
+    return F.regexp_replace(fitting.cast("string"), r"(\.[0-9]+?)0+$", "$1")
 
 
 def render_money(amount: Column, digits: Column) -> Column:

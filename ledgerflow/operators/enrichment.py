@@ -56,8 +56,12 @@ def bracketed(reply: Column) -> Column:
 
 
 def parsed_reply(reply: Column) -> Column:
-    """The reply as array<struct>, NULL unless it is a JSON array of objects."""
-    return F.when(bracketed(reply), F.from_json(reply, REPLY_SCHEMA, JSON_OPTIONS))
+    """The reply as array<struct>, NULL unless it is one JSON array whose elements are all objects."""
+    # Inside an outer array, text that follows the reply's own array is an error or a second element.
+    whole = F.from_json(F.concat(F.lit("["), reply, F.lit("]")), f"array<{REPLY_SCHEMA}>", JSON_OPTIONS)
+    items = F.get(whole, 0)
+    return F.when(bracketed(reply) & (F.size(whole) == 1)
+                  & F.forall(items, lambda item: item.isNotNull()), items)
 
 
 def _field(item: Column, key: str) -> Column:

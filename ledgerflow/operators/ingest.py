@@ -40,24 +40,6 @@ def _by_kind(kind: Column, branches: dict, kinds: frozenset) -> Column:
     return expr.otherwise(branches[TEXT]()) if TEXT in kinds else expr
 
 
-def stored_value(raw: Column, kind: Column, time_mode: str = MONTH_RULE,
-                 kinds: frozenset = ALL_KINDS, parsed: Column | None = None,
-                 digits: Column | None = None) -> Column:
-    """A raw field as stored, rendered as text: decimal, epoch digits or cleaned text.
-
-    `time_mode` picks how statement times become epochs: the month rule or the real
-    America/New_York zone. One store uses one mode throughout. `parsed` may carry the
-    field's parse_datetime result computed in an earlier projection.
-    """
-    to_epoch = local_to_epoch_real_zone if time_mode == REAL_ZONE else local_to_epoch
-    dt = parsed if parsed is not None else parse_datetime(raw)
-    dg = digits if digits is not None else money_digits(raw)
-    return _by_kind(kind, {
-        NUMERIC: lambda: money_text(dg),
-        DATETIME: lambda: to_epoch(dt).cast("string"),
-        TEXT: lambda: clean_text(raw)}, kinds)
-
-
 def money_text(digits: Column) -> Column:
     """A NUMERIC field as stored text, from its money digits: the decimal, with a written
     minus kept on zero."""
@@ -161,14 +143,13 @@ def tag_against_history(batch: DataFrame, history: DataFrame, order: list[str],
     """Tags a batch: 'duplicate' when the fingerprint is stored for the account already or
     occurs earlier in the batch.
 
-    `history` needs only account and unique_hash; it is reduced to distinct fingerprints before
-    the join, so its size is the number of distinct fingerprints, not rows.
+    `history` needs only account and unique_hash. It is first reduced to the fingerprints that the
+    batch has; for a small batch these are broadcast, so that the history is read but not shuffled.
     """
-    seen = (history.select("account", "unique_hash").distinct()
-            .withColumn("_seen", F.lit(True)))
-    firsts = (batch.groupBy("account", "unique_hash")
-              .agg(F.min(order_key(*order, *key)).alias("first"))
-              .join(seen, ["account", "unique_hash"], "left_anti")
+    prints = ["account", "unique_hash"]
+    firsts = batch.groupBy(*prints).agg(F.min(order_key(*order, *key)).alias("first"))
+    seen = history.select(*prints).join(batch.select(*prints), prints, "left_semi")
+    firsts = (firsts.join(seen, prints, "left_anti")
               .select(*[F.col("first")[c].alias(c) for c in key])
               .withColumn("_first", F.lit(True)))
     tagged = batch.join(firsts, key, "left")
@@ -188,6 +169,15 @@ def without_ignored(rows: DataFrame, hashes: list[str], enabled: bool = False) -
     return rows.where(~F.col("unique_hash").isin(*hashes))
 
 
+def without_configured(rows: DataFrame, specs) -> DataFrame:
+    """Rows whose fingerprint their account's spec doesn't list as one to ignore."""
+    for account in specs.names():
+        listed = specs.get(account).ignore_hashes
+        if listed:
+            rows = rows.where((F.col("account") != account) | ~F.col("unique_hash").isin(*listed))
+    return rows
+
+
 def short_hash(unique_hash: Column) -> Column:
     """The label the ledger shows: first 5 characters, '...', last 4 characters."""
     return F.concat(F.substring(unique_hash, 1, 5), F.lit("..."), F.substring(unique_hash, -4, 4))
@@ -202,10 +192,22 @@ def typed_column(values: Column, position: int, kind: str) -> Column:
     return value
 
 
+#: The columns that a raw table has beside those of the statements.
+STORE_COLUMNS = ("load_id", "source_file", "record_no", "arrived_at", "unique_hash", "Tags", "created")
+
+
+def table_names(names: tuple[str, ...]) -> list[str]:
+    """The names of a raw table's statement columns. Column names ignore case, so a name that the
+    store or an earlier column has already gets its position appended."""
+    taken, unique = {c.lower() for c in STORE_COLUMNS}, []
+    for position, name in enumerate(names, start=1):
+        unique.append(f"{name} ({position})" if name.lower() in taken else name)
+        taken.add(unique[-1].lower())
+    return unique
+
+
 def typed_table(rows: DataFrame, layout) -> DataFrame:
     """An account's raw rows with its stored columns as real typed columns, by name."""
     cols = [typed_column(F.col("values"), i, k).alias(n)
-            for i, (n, k) in enumerate(zip(layout.names, layout.types))]
-    meta = [c for c in ("load_id", "source_file", "record_no", "arrived_at", "unique_hash",
-                        "Tags", "created") if c in rows.columns]
-    return rows.select(*meta, *cols)
+            for i, (n, k) in enumerate(zip(table_names(layout.names), layout.types))]
+    return rows.select(*[c for c in STORE_COLUMNS if c in rows.columns], *cols)

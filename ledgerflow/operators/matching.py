@@ -12,6 +12,9 @@ from ledgerflow.operators.ingest import short_hash
 from ledgerflow.operators.views import (AMAZON_CATEGORY, card_categories, col_or_null,
                                         match_orders)
 
+#: Records of one file that are numbered together in one-to-one matching.
+BLOCK_RECORDS = 100_000
+
 
 def match_card_orders(card: DataFrame, orders: DataFrame) -> DataFrame:
     """Each active card row with every shop order line of the same UTC day and amount, or
@@ -39,14 +42,31 @@ def match_card_orders_single(card: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("tx_merchant").alias("product"),
         epoch_utc_date(F.col("tx_date")).alias("_day"),
         F.col("tx_amount").cast(MONEY_TYPE).alias("_amount"))
+    known = F.col("_day").isNotNull() & F.col("_amount").isNotNull()
     group = ["_day", "_amount"]
-    cards = cards.withColumn("_rank", F.row_number().over(
-        Window.partitionBy(*group).orderBy("card_file", "card_record")))
-    lines = (lines.where(F.col("_day").isNotNull() & F.col("_amount").isNotNull())
-             .withColumn("_rank", F.row_number().over(
-                 Window.partitionBy(*group).orderBy("order_file", "order_record"))))
-    paired = cards.join(lines, ["_day", "_amount", "_rank"], "left")
-    return paired.select("card_file", "card_record", "order_file", "order_record", "product")
+    paired = (ranked(cards.where(known), group, "card_file", "card_record")
+              .join(ranked(lines.where(known), group, "order_file", "order_record"),
+                    [*group, "_rank"], "left"))
+    return (paired.unionByName(cards.where(~known), allowMissingColumns=True)
+            .select("card_file", "card_record", "order_file", "order_record", "product"))
+
+
+def ranked(rows: DataFrame, group: list[str], file: str, record: str) -> DataFrame:
+    """Adds `_rank`, each row's place in its group by (file, record).
+
+    Rows are numbered within blocks of a file's records, and each block goes on from the counts of
+    those before it. So no task sorts a whole group, however frequent one day and amount are.
+    """
+    block = [*group, file, "_block"]
+    rows = rows.withColumn("_block", F.floor(F.col(record) / BLOCK_RECORDS))
+    earlier = (Window.partitionBy(*group).orderBy(file, "_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = (rows.groupBy(*block).agg(F.count("*").alias("_n"))
+              .select(*block, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    within = F.row_number().over(Window.partitionBy(*block).orderBy(record))
+    return (rows.withColumn("_place", within).join(before, block)
+            .withColumn("_rank", F.col("_before") + F.col("_place"))
+            .drop("_block", "_place", "_before"))
 
 
 def match_audit(card: DataFrame, orders: DataFrame, merchants: DataFrame,

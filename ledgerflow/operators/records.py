@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.csv import field_count, is_blank, record_at, tokenize
-from ledgerflow.operators.sizing import DEFAULT_BROADCAST_ROWS, small_side, spread
 from ledgerflow.spec import AccountSpecs
 
 
@@ -103,12 +102,23 @@ def tokenize_width(headers: DataFrame) -> int:
     return max(int(width or 1), 1)
 
 
+def numbered_repeats(names: Column) -> Column:
+    """Header fields with '.1', '.2', ... after the repeats of a name, so that each is told apart."""
+    def earlier(name, i):
+        return F.size(F.filter(F.slice(names, 1, i), lambda other: other == name))
+
+    return F.transform(names, lambda name, i: F.when(
+        (name != "") & (earlier(name, i) > 0),
+        F.concat(name, F.lit("."), earlier(name, i).cast("string"))).otherwise(name))
+
+
 def header_names(headers: DataFrame, specs: AccountSpecs, width: int) -> DataFrame:
     """Adds `names`: the header fields in file order, NULL for an empty (unnamed) field."""
     fixed = configured_headers(F.col("account"), specs)
     headers = tokenize(headers, "header_record", width, "_header_fields")
-    parsed = F.slice(F.col("_header_fields"), 1, F.col("n_fields"))
-    names = F.when(F.col("header_row") > 0, parsed).otherwise(fixed)
+    headers = headers.withColumn("_header_fields", F.slice("_header_fields", 1, F.col("n_fields")))
+    names = F.when(F.col("header_row") > 0,
+                   numbered_repeats(F.col("_header_fields"))).otherwise(fixed)
     missing = F.col("header_record").isNull() & (F.col("header_row") > 0)
     return headers.withColumn("names", F.when(missing, F.array().cast("array<string>"))
                               .otherwise(names)).drop("_header_fields")
@@ -142,10 +152,8 @@ def file_plan(names: DataFrame, layouts: DataFrame) -> DataFrame:
     A file is accepted when its set of names equals its account's stored set; order may differ.
     `positions` holds, per stored column, the 1-based field position in this file (0 if absent).
     """
-    joined = names.join(F.broadcast(layouts.select("account", F.col("names").alias("stored"),
-                                                    "types", "hash_positions",
-                                                    "required_positions")),
-                        "account", "left")
+    joined = names.join(layouts.select("account", F.col("names").alias("stored"), "types",
+                                       "hash_positions", "required_positions"), "account", "left")
     own = named(F.col("names"))
     same_set = F.array_sort(F.array_distinct(own)) == F.array_sort(F.array_distinct(F.col("stored")))
     positions = F.transform(F.col("stored"), lambda s: F.array_position(F.col("names"), s).cast("int"))
@@ -156,20 +164,17 @@ def file_plan(names: DataFrame, layouts: DataFrame) -> DataFrame:
         positions.alias("positions"), "stored", "types", "hash_positions", "required_positions")
 
 
-def data_records(lines: DataFrame, plan: DataFrame, width: int, stored_width: int,
-                 max_broadcast_files: int | None = None) -> DataFrame:
+def data_records(lines: DataFrame, plan: DataFrame, width: int, stored_width: int) -> DataFrame:
     """Data records of the planned files with their fields aligned to the stored columns.
 
     Columns: account, source_file, record_no, arrived_at, accepted, blank, fields (this file's
     order, n_fields long) and raw (stored order, NULL where the file lacks the column), plus the
     layout arrays. `stored_width` is the widest stored layout; alignment is written out per
-    position so it compiles with the rest of the projection. The file plan is one row per file
-    and is broadcast when its size allows, so records are never shuffled by file and a large
-    file is not confined to one task.
+    position so it compiles with the rest of the projection. Records are dealt out by
+    their key before the costly part, so that it uses every core, however few or large the files.
     """
-    side = small_side(plan, max_broadcast_files or DEFAULT_BROADCAST_ROWS)
-    rec = spread(lines).join(side.withColumnRenamed("path", "source_file"), "source_file",
-                             "inner")
+    rec = (lines.repartition("source_file", "record_no")
+           .join(plan.withColumnRenamed("path", "source_file"), "source_file"))
     rec = tokenize(rec, "line", width, "_all_fields")
     rec = rec.withColumn("fields", F.slice(F.col("_all_fields"), 1, F.col("n_fields")))
     aligned = []

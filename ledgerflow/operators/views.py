@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import MONEY_TYPE
 from ledgerflow.functions.times import epoch_utc_date
 from ledgerflow.operators.ingest import active, short_hash
-from ledgerflow.operators.sizing import small_side
 
 CANONICAL = ("unique_hash", "Account", "tx_date", "tx_merchant", "tx_amount", "tx_category",
              "tx_note")
@@ -166,12 +165,12 @@ def account_view(account: str, raw: DataFrame, label: str | None = None) -> Data
 def card_categories(card: DataFrame, merchants: DataFrame) -> DataFrame:
     """Adds `category`: the merchant's manual category if set, else the card row's Category.
 
-    Matches Description to merchant_id exactly; NULL never matches. The dimension is broadcast
-    when its size is proven small; it has one row per merchant, so no card row multiplies.
+    Matches Description to merchant_id exactly; NULL never matches. The dimension has
+    one row per merchant, so no card row multiplies.
     """
     dim = (merchants.where(F.col("merchant_id").isNotNull())
            .select(F.col("merchant_id").alias("_mid"), F.col("category").alias("_mcat")))
-    joined = card.join(small_side(dim), F.col("Description") == F.col("_mid"), "left")
+    joined = card.join(dim, F.col("Description") == F.col("_mid"), "left")
     return joined.withColumn("category", F.coalesce(F.col("_mcat"), col_or_null(card, "Category"))
                              ).drop("_mid", "_mcat")
 

@@ -16,13 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.ingest import (MONTH_RULE, kept_records, rejected_records,
-                                         tag_against_history, with_values)
+from ledgerflow.operators.ingest import (DUPLICATE, MONTH_RULE, kept_records, rejected_records,
+                                         tag_against_history, with_values, without_configured)
 from ledgerflow.operators.records import (data_records, expected_layouts, file_headers,
                                           file_plan, header_names, layout_widths,
                                           layouts_frame, tokenize_width)
 from ledgerflow.plans.store import LedgerStore
 from ledgerflow.sources.dropzone import dropzone_scan, file_name
+from ledgerflow.sources.files import assemble_records, read_lines, to_tables
 from ledgerflow.spec import AccountSpecs
 
 ORDER = ["arrived_at", "source_file", "record_no"]
@@ -45,17 +46,19 @@ class FilePlan:
 
 
 def plan_files(spark: SparkSession, store: LedgerStore, files: DataFrame,
-               specs: AccountSpecs) -> FilePlan:
+               specs: AccountSpecs, load_id: int) -> FilePlan:
     """Header layouts and accept/reject decisions for listed files; freezes new layouts.
 
-    The plan has one row per file; it is computed once and kept in memory for the run.
+    The plan has one row per file and is written to the store.
     """
     headers = file_headers(files, specs).persist()
     width = tokenize_width(headers)
     names = header_names(headers, specs, width).persist()
     layouts = expected_layouts(names, specs, frozen=store.layouts())
     store.save_layouts(layouts)
-    plan = file_plan(names, layouts_frame(spark, layouts)).persist()
+    plan = store.write_stage(file_plan(names, layouts_frame(spark, layouts)), "plans", load_id)
+    names.unpersist()
+    headers.unpersist()
     return FilePlan(plan, width, layout_widths(layouts))
 
 
@@ -66,14 +69,20 @@ def stage_records(store: LedgerStore, lines: DataFrame, fp: FilePlan, load_id: i
                           time_mode)
     cols = ["account", "source_file", "record_no", "arrived_at", "accepted", "blank", "values",
             "unique_hash", "missing_required"]
-    return store.write_staging(records.select(*cols), load_id)
+    return store.write_stage(records.select(*cols), "staging", load_id)
 
 
 def append_raw(store: LedgerStore, staged: DataFrame, load_id: int,
-               created: Column | None = None) -> None:
-    """Appends this run's kept records to the raw tables, tagged against all earlier runs."""
+               created: Column | None = None, ignoring: AccountSpecs | None = None) -> None:
+    """Appends this run's kept records to the raw tables, tagged against all earlier runs.
+
+    Every stored fingerprint has one row that is no duplicate, so only those are looked up. With
+    `ignoring`, records whose fingerprints these specs list are left out.
+    """
     batch = kept_records(staged)
-    history = store.raw_rows().where(F.col("load_id") < load_id)
+    if ignoring:
+        batch = without_configured(batch, ignoring)
+    history = store.raw_rows().where((F.col("load_id") < load_id) & (F.col("Tags") != DUPLICATE))
     tagged = tag_against_history(batch, history, ORDER, RECORD_KEY)
     stamp = created if created is not None else F.unix_seconds(F.current_timestamp())
     store.write_raw(tagged.select(
@@ -145,14 +154,17 @@ def summarize(manifest: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, store: LedgerStore, files: DataFrame, lines: DataFrame,
            specs: AccountSpecs | None = None, root: str = "dropzone",
            time_mode: str = MONTH_RULE, load_id: int | None = None,
-           created: Column | None = None) -> IngestRun:
-    """Loads every listed statement file into the store as one run."""
+           created: Column | None = None, skip_ignored: bool = False) -> IngestRun:
+    """Loads every listed statement file into the store as one run.
+
+    `skip_ignored` leaves out the records whose fingerprints the specs list as ones to ignore.
+    """
     specs = specs or AccountSpecs.default()
     listed = dropzone_scan(files, root)
     load_id = load_id if load_id is not None else store.load_id()
-    fp = plan_files(spark, store, listed, specs)
+    fp = plan_files(spark, store, listed, specs, load_id)
     staged = stage_records(store, lines, fp, load_id, time_mode)
-    append_raw(store, staged, load_id, created)
+    append_raw(store, staged, load_id, created, specs if skip_ignored else None)
     write_rejects(store, staged, load_id)
     write_quarantine(store, fp.plan, load_id)
     return IngestRun(store, load_id, fp.plan, staged)
@@ -171,3 +183,10 @@ def batch_ingest(spark: SparkSession, store: LedgerStore, files: DataFrame, line
         refresh_dimension(store, merchants)
     return summarize(manifest)
 
+
+def load_folder(spark: SparkSession, store: LedgerStore, root: str, merchants: DataFrame | None = None,
+                specs: AccountSpecs | None = None, refresh: bool = True) -> DataFrame:
+    """Loads all statement files of the folder `root` as one run; returns the summary by account."""
+    files, lines = to_tables(assemble_records(read_lines(spark, root)), root, specs)
+    return batch_ingest(spark, store, files, lines, merchants, specs,
+                        root.rstrip("/").rsplit("/", 1)[-1], refresh)

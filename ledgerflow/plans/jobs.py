@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import money, text, times
 from ledgerflow.operators import enrichment, ingest as ing, merchants as mer, records as rec
 from ledgerflow.operators import views as vw
+from ledgerflow.operators import recurring
 from ledgerflow.operators.matching import match_audit as audit_rows
 from ledgerflow.operators.matching import match_card_orders as card_order_pairs
 from ledgerflow.operators.matching import match_card_orders_single as single_pairs
@@ -32,7 +33,7 @@ DEFAULT_HISTORY_CUTOFF = datetime(2024, 1, 1)
 
 # Records straight from the tables ---------------------------------------------------------
 def parsed_files(spark: SparkSession, d: str, specs: AccountSpecs | None = None):
-    """File plan and data records (fields in file order and aligned) of all listed files."""
+    """File plan and data records, with their fields in file order, of all listed files."""
     specs = specs or AccountSpecs.default()
     listed = scan_files(tables.statement_files(spark, d))
     headers = rec.file_headers(listed, specs)
@@ -41,8 +42,7 @@ def parsed_files(spark: SparkSession, d: str, specs: AccountSpecs | None = None)
     layouts = rec.expected_layouts(names, specs)
     plan = rec.file_plan(names, rec.layouts_frame(spark, layouts))
     stored_width = rec.layout_widths(layouts).stored
-    records = rec.data_records(tables.statement_lines(spark, d), plan, width, stored_width)
-    return plan, records
+    return plan, rec.data_records(tables.statement_lines(spark, d), plan, width, stored_width)
 
 
 def long_fields(records: DataFrame) -> DataFrame:
@@ -154,8 +154,8 @@ def drop_unnamed_columns(spark: SparkSession, d: str) -> DataFrame:
 
 
 def header_signature_quarantine(spark: SparkSession, d: str) -> DataFrame:
-    plan, _ = parsed_files(spark, d)
-    return plan.select("path", "account", "signature", "accepted")
+    """What the ingest decided on each file; it keeps those not accepted in its table `quarantine`."""
+    return _store(spark, d).read("plans").select("path", "account", "signature", "accepted")
 
 
 # Records as ingested ------------------------------------------------------------------------
@@ -372,6 +372,10 @@ def all_transactions(spark: SparkSession, d: str) -> DataFrame:
     return registered["all_transactions"]
 
 
+def recurring_charges(spark: SparkSession, d: str, min_months: int = 3) -> DataFrame:
+    return recurring.recurring_charges(all_transactions(spark, d), min_months)
+
+
 def ledger_ordered(spark: SparkSession, d: str) -> DataFrame:
     return led.ledger_ordered(_store(spark, d), _seed(spark, d))
 

@@ -4,7 +4,7 @@
 
 Everything is one lazy DataFrame. Each view reads only its own account's partition of the raw
 table, so the union reads the store once; the card view also reads the shop orders to match
-charges. The merchant dimension is joined once, broadcast when its size is proven small.
+charges. The merchant dimension is joined once.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import epoch_to_local_date, epoch_to_zone_date
 from ledgerflow.operators.ingest import MONTH_RULE, REAL_ZONE
-from ledgerflow.operators.sizing import small_side
 from ledgerflow.operators.views import (CANONICAL, LEDGER_ACCOUNTS, account_view, amexcc_view,
                                         empty_view)
 from ledgerflow.plans.store import MERCHANT_SCHEMA, LedgerStore
@@ -63,7 +62,7 @@ def resolve_category(union: DataFrame, merchants: DataFrame) -> DataFrame:
     dim = (merchants.where(F.col("merchant_id").isNotNull())
            .select(F.col("merchant_id").alias("_mid"), F.col("category").alias("_mcat"),
                    F.col("tx_category").alias("_mlearned")))
-    joined = union.join(small_side(dim), F.col("tx_merchant") == F.col("_mid"), "left")
+    joined = union.join(dim, F.col("tx_merchant") == F.col("_mid"), "left")
     return joined.select(
         *[F.coalesce("_mcat", "_mlearned", "tx_category").alias(c) if c == "tx_category"
           else F.col(c) for c in CANONICAL])

@@ -5,12 +5,15 @@ Layout under one root folder (any Hadoop-compatible file system):
     raw/account=<a>/load_id=<n>/   raw rows of one ingest run, one partition per account
     layouts/                       frozen stored columns per account
     loads/                         one row per load: its id and what it loaded
+    plans/load_id=<n>/             one row per listed file: its columns, and whether it is accepted
     staging/load_id=<n>/           parsed records of one run (lineage cut before tagging)
     rejects/load_id=<n>/           records skipped for a missing required value
     quarantine/load_id=<n>/        files whose columns differ from their account's
     manifest/load_id=<n>/          one row per listed file: status and row counts
     merchant/version=<v>/          merchant dimension snapshots
     merchant/_log/                 committed versions; readers only see committed ones
+    <table>/version=<v>/           what the step after a merchant version worked out: merchants'
+                                   categories, names asked for, replies, names filled
 
 Each run writes only its own `load_id` partitions with dynamic overwrite, so a replayed run
 replaces its partial output instead of adding to it.
@@ -144,10 +147,11 @@ class LedgerStore:
             self.path("loads"))
         return new
 
-    def write_staging(self, df: DataFrame, load_id: int) -> DataFrame:
+    def write_stage(self, df: DataFrame, name: str, load_id: int, *by: str) -> DataFrame:
+        """Writes an intermediate table of one load, partitioned by `by`, and reads it back."""
         df = df.withColumn("load_id", F.lit(load_id).cast("bigint"))
-        self._write_load(df, "staging", ["load_id"])
-        return self._read("staging", df.schema).where(F.col("load_id") == load_id)
+        self._write_load(df, name, ["load_id", *by])
+        return self._read(name, df.schema).where(F.col("load_id") == load_id).drop("load_id")
 
     def write_raw(self, df: DataFrame) -> None:
         self._write_load(df.select(*[f.name for f in RAW_SCHEMA.fields]), "raw",
@@ -167,13 +171,16 @@ class LedgerStore:
         """Raw rows of every account in the uniform form (values as text in stored order)."""
         return self._read("raw", RAW_SCHEMA)
 
-    def raw_table(self, account: str, layout: AccountLayout | None = None) -> DataFrame | None:
-        """One account's raw table with typed, named columns; None if the account is unknown."""
-        layout = layout or self.layouts().get(account)
+    def raw_table(self, account: str, rows: DataFrame | None = None) -> DataFrame | None:
+        """One account's raw table with typed, named columns; None if the account is unknown.
+
+        `rows` are the raw rows to take it from, by default all.
+        """
+        layout = self.layouts().get(account)
         if layout is None:
             return None
-        rows = self.raw_rows().where(F.col("account") == account)
-        return typed_table(rows, layout)
+        rows = self.raw_rows() if rows is None else rows
+        return typed_table(rows.where(F.col("account") == account), layout)
 
     # Merchant dimension --------------------------------------------------------------------
     def merchant_version(self) -> int | None:
@@ -197,3 +204,9 @@ class LedgerStore:
             "committed_at", F.current_timestamp())
         log.write.mode("append").parquet(self.path("merchant/_log"))
         return version
+
+    def write_step(self, df: DataFrame, name: str) -> DataFrame:
+        """Writes what a step works out from the current merchant version, and reads it back."""
+        path = self.path(f"{name}/version={self.merchant_version() or 0}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
