@@ -176,12 +176,28 @@ def call_provider(pending: DataFrame, provider: Provider, batch_size: int = 3,
     return names.mapInPandas(run, REPLY_LOG_SCHEMA)
 
 
-def replayed_fetch(replies: DataFrame, retry_limit: int = DEFAULT_RETRIES):
-    """A fetch step that plays back recorded provider replies: for the pending merchants it
-    returns the metadata rows of every batch's accepted reply that names one of them."""
-    rows = enrich_merchants(replies, retry_limit)
-
-    def fetch(pending: DataFrame) -> DataFrame:
-        return rows.join(pending.select("merchant_id"), "merchant_id", "left_semi")
-
-    return fetch
+def ask_directory(names: DataFrame, entries: DataFrame, batch_size: int = 3,
+                  reply_limit: int = 640) -> DataFrame:
+    """The reply log of a provider that answers from a directory of merchants' entries.
+
+    `names` has merchant_id and place, counted from 0 in the order in which to ask. A reply holds the
+    entries of the batch's names, as one JSON array cut after `reply_limit` characters. An entry that
+    is NULL makes the call fail. The log holds each batch once for every number of names it may
+    shrink to, so `accepted_attempts` can pick the one that a caller would have reached.
+    """
+    known = entries.select(F.col("merchant").alias("merchant_id"), "entry", F.lit(True).alias("found"))
+    batches = (names.join(known, "merchant_id", "left")
+               .groupBy(F.floor(F.col("place") / batch_size).alias("batch_id"))
+               .agg(F.array_sort(F.collect_list(F.struct("place", "merchant_id", "found", "entry")))
+                    .alias("batch")))
+    attempts = batches.select("batch_id", "batch", F.explode(
+        F.sequence(F.lit(1), F.size("batch"))).alias("attempt"))
+    asked = attempts.withColumn(
+        "asked", F.slice("batch", F.lit(1), F.size("batch") - F.col("attempt") + 1))
+    found = F.filter("asked", lambda name: name["found"])
+    text = F.concat(F.lit("["), F.array_join(F.transform(found, lambda name: name["entry"]), ", "),
+                    F.lit("]"))
+    fails = F.exists(found, lambda name: name["entry"].isNull())
+    return asked.select("batch_id", "attempt", F.col("asked.merchant_id").alias("merchants"),
+                        F.when(~fails, F.substring(text, 1, reply_limit)).alias("reply"),
+                        F.current_timestamp().alias("received_at"))

@@ -162,6 +162,13 @@ def account_view(account: str, raw: DataFrame, label: str | None = None) -> Data
         "source_file", "record_no")
 
 
+def card_charges(raw: DataFrame) -> DataFrame:
+    """Active card rows, each once: account, epoch and signed amount, without orders or merchants."""
+    rows = active(raw)
+    return rows.select(F.lit("amexcc").alias("Account"), _epoch("Date")(rows).alias("tx_date"),
+                       signed_amount("amexcc", rows).try_cast(MONEY_TYPE).alias("tx_amount"))
+
+
 def card_categories(card: DataFrame, merchants: DataFrame) -> DataFrame:
     """Adds `category`: the merchant's manual category if set, else the card row's Category.
 

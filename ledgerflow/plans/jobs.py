@@ -17,6 +17,7 @@ from ledgerflow.functions import money, text, times
 from ledgerflow.operators import enrichment, ingest as ing, merchants as mer, records as rec
 from ledgerflow.operators import views as vw
 from ledgerflow.operators import recurring
+from ledgerflow.operators.drain import drain
 from ledgerflow.operators.matching import match_audit as audit_rows
 from ledgerflow.operators.matching import match_card_orders as card_order_pairs
 from ledgerflow.operators.matching import match_card_orders_single as single_pairs
@@ -29,6 +30,7 @@ from ledgerflow.spec import DATETIME, NUMERIC, TEXT, AccountSpecs
 
 DEFAULT_AUDIT_DESCRIPTION = "KESTREL MARKETPLACE NA"
 DEFAULT_HISTORY_CUTOFF = datetime(2024, 1, 1)
+DEFAULT_CHANGES_SINCE = "2024-07-01T00:00:00Z"
 
 
 # Records straight from the tables ---------------------------------------------------------
@@ -380,6 +382,16 @@ def ledger_ordered(spark: SparkSession, d: str) -> DataFrame:
     return led.ledger_ordered(_store(spark, d), _seed(spark, d))
 
 
+def ledger_monthly_spend(spark: SparkSession, d: str) -> DataFrame:
+    return led.monthly_spend(_store(spark, d))
+
+
+def ledger_changes(spark: SparkSession, d: str, since: str = DEFAULT_CHANGES_SINCE) -> DataFrame:
+    """What the files that arrived from `since` on changed in the ledger."""
+    known = F.col("arrived_at") < F.lit(since).cast("timestamp")
+    return led.ledger_changes(_store(spark, d), known, _seed(spark, d))
+
+
 def ledger_real_zone(spark: SparkSession, d: str) -> DataFrame:
     store = prepared_store(spark, d, led.REAL_ZONE)
     return led.all_transactions(store, _seed(spark, d), time_mode=led.REAL_ZONE)
@@ -459,10 +471,8 @@ def apply_merchant_metadata(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merchant_enrichment_drain(spark: SparkSession, d: str) -> DataFrame:
-    """Repeats pending selection, replayed provider replies and updates until a round
-    enriches no pending merchant; returns the final dimension."""
-    from ledgerflow.operators.drain import drain
-
-    replies = tables.enrichment_replies(spark, d)
+    """Asks the provider directory about all pending merchants until a round fills none; returns
+    the final dimension and the round that filled each merchant."""
+    entries = tables.provider_entries(spark, d)
     fresh = LedgerStore(spark, new_store_root(spark, "drain"))
-    return drain(fresh, _seed(spark, d), enrichment.replayed_fetch(replies))
+    return drain(fresh, _seed(spark, d), lambda names: enrichment.ask_directory(names, entries))

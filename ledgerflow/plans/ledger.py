@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import epoch_to_local_date, epoch_to_zone_date
 from ledgerflow.operators.ingest import MONTH_RULE, REAL_ZONE
 from ledgerflow.operators.views import (CANONICAL, LEDGER_ACCOUNTS, account_view, amexcc_view,
-                                        empty_view)
+                                        card_charges, empty_view)
 from ledgerflow.plans.store import MERCHANT_SCHEMA, LedgerStore
 
 # Account views registered for SQL, by the names the ledger's users query.
@@ -30,21 +30,25 @@ def empty_merchants(spark: SparkSession) -> DataFrame:
 
 
 def view(store: LedgerStore, account: str, merchants: DataFrame,
-         labels: dict[str, str] | None = None) -> DataFrame:
-    """One account's view over the store; empty when the account has no files yet."""
+         labels: dict[str, str] | None = None, rows: DataFrame | None = None) -> DataFrame:
+    """One account's view over the store; empty when the account has no files yet.
+
+    `rows` are the raw rows to show, by default all.
+    """
     spark = store.spark
-    raw = store.raw_table(account)
+    raw = store.raw_table(account, rows)
     if raw is None:
         return empty_view(spark)
     if account == "amexcc":
-        return amexcc_view(raw, view(store, "amazon", merchants, labels), merchants)
+        return amexcc_view(raw, view(store, "amazon", merchants, labels, rows), merchants)
     return account_view(account, raw, (labels or {}).get(account))
 
 
 def account_views(store: LedgerStore, merchants: DataFrame,
                   accounts: tuple[str, ...] = VIEW_NAMES,
-                  labels: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    return {a: view(store, a, merchants, labels) for a in accounts}
+                  labels: dict[str, str] | None = None,
+                  rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    return {a: view(store, a, merchants, labels, rows) for a in accounts}
 
 
 def union_accounts(views: dict[str, DataFrame],
@@ -77,14 +81,56 @@ def local_dates(ledger: DataFrame, time_mode: str = MONTH_RULE) -> DataFrame:
 
 def all_transactions(store: LedgerStore, merchants: DataFrame | None = None,
                      time_mode: str = MONTH_RULE,
-                     labels: dict[str, str] | None = None) -> DataFrame:
+                     labels: dict[str, str] | None = None,
+                     rows: DataFrame | None = None) -> DataFrame:
     """The unified ledger: every account's active transactions once (a charge matching two
     shop orders twice), with local date, signed amount, resolved category and note."""
     dim = merchants if merchants is not None else empty_merchants(store.spark)
-    union = union_accounts(account_views(store, dim, LEDGER_ACCOUNTS, labels))
+    union = union_accounts(account_views(store, dim, LEDGER_ACCOUNTS, labels, rows))
     return local_dates(resolve_category(union, dim), time_mode)
 
 
+def monthly_spend(store: LedgerStore, time_mode: str = MONTH_RULE) -> DataFrame:
+    """Money in, money out and number of transactions by account and local month.
+
+    Card charges are taken without their shop orders, so each counts once. Transactions without a
+    date or an account label form groups of their own.
+    """
+    tables = {a: store.raw_table(a) for a in LEDGER_ACCOUNTS}
+    parts = [card_charges(raw) if a == "amexcc" else account_view(a, raw)
+             for a, raw in tables.items() if raw is not None]
+    columns = ["Account", "tx_date", "tx_amount"]
+    rows = reduce(DataFrame.unionByName, [p.select(*columns) for p in parts],
+                  empty_view(store.spark).select(*columns))
+    amount = F.col("tx_amount")
+
+    def total(counted: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counted, value)), F.lit(0)).cast("decimal(28,4)")
+
+    return (local_dates(rows, time_mode)
+            .groupBy("Account", F.trunc("tx_date", "month").alias("month"))
+            .agg(total(amount > 0, amount).alias("money_in"),
+                 total(amount < 0, -amount).alias("money_out"),
+                 F.count(F.lit(1)).alias("transactions")))
+
+
+def ledger_changes(store: LedgerStore, known: Column, merchants: DataFrame | None = None,
+                   time_mode: str = MONTH_RULE) -> DataFrame:
+    """Ledger rows whose number of copies changed since only the raw rows `known` were loaded.
+
+    `known` is a condition on raw rows, such as a limit on `load_id`, or on `arrived_at` where files
+    were loaded in the order of their arrival. A charge whose note changed because its order came
+    later gives two rows: the old version and the new one.
+    """
+    raw = store.raw_rows()
+    before, after = (all_transactions(store, merchants, time_mode, rows=rows).select(
+        *CANONICAL, F.lit(old).alias("old"), F.lit(1 - old).alias("new"))
+        for rows, old in ((raw.where(known), 1), (raw, 0)))
+    return (before.unionByName(after).groupBy(*CANONICAL)
+            .agg(F.sum("old").alias("copies_before"), F.sum("new").alias("copies_after"))
+            .where(F.col("copies_before") != F.col("copies_after")))
+
+
 def ledger_with_epoch(store: LedgerStore, merchants: DataFrame | None = None) -> DataFrame:
     """The ledger with the inner epoch kept as tx_epoch next to the shown date."""
     dim = merchants if merchants is not None else empty_merchants(store.spark)

@@ -43,3 +43,7 @@ def merchant_seed(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrichment_replies(spark: SparkSession, folder: str) -> DataFrame:
     return utc_timestamp(_table(spark, folder, "enrichment_reply"), "received_at")
+
+
+def provider_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "provider_entry")
