@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
+PORTION_CHARS = 1_000_000  # characters whose n-grams are counted at once, which bounds a task's memory
 CODE_BITS = 21  # a code point; three of them fit in a long
 
 
@@ -58,7 +59,8 @@ def learn_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "tex
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            portion = batch["text"].str.len().cumsum() // PORTION_CHARS
+            for (lang, _), texts in batch.groupby(["lang", portion])["text"]:
                 codes, counts = np.unique(np.concatenate([ngrams(t) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "code": codes, "count": counts})
 
