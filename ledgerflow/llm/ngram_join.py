@@ -71,8 +71,8 @@ def _signatures(docs: DataFrame, bands: int, rows: int, size: int) -> DataFrame:
     return docs.mapInPandas(sign, f"id {kind}, content binary, size int, bands array<long>")
 
 
-def linked(sets: list[np.ndarray], blocks: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether each two sets are similar enough; of two blocks, only pairs across them count."""
+def linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Whether each two sets are similar enough."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
     found, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = np.cumsum(counts > 1) - 1  # only n-grams of two sets or more can be common ones
@@ -89,17 +89,18 @@ def linked(sets: list[np.ndarray], blocks: np.ndarray, similarity: float) -> np.
         common += has @ has.T
     similar = common >= similarity * (sizes[:, None] + sizes - common) - 1e-6
     np.fill_diagonal(similar, False)
-    if blocks.min() != blocks.max():
-        similar &= blocks[:, None] != blocks
     return similar
 
 
 def _verify(task: pd.DataFrame, size: int, similarity: float) -> pd.DataFrame:
     known, found = WordHashes(), []
-    for _, family in task.groupby(["component", "low", "high"]):
+    for (_, low, high), family in task.groupby(["component", "low", "high"]):
         family = family.drop_duplicates("id").sort_values("id")
         ids = family["id"].to_numpy()
-        similar = linked([shingles(t, known, size) for t in family["text"]], family["block"].to_numpy(), similarity)
+        similar = linked([shingles(t, known, size) for t in family["text"]], similarity)
+        if low != high:  # pairs within a block count in the block's own task, also if the other block is empty
+            blocks = family["block"].to_numpy()
+            similar &= blocks[:, None] != blocks
         nearest, before = np.arange(len(ids)), None
         while before is None or (nearest != before).any():
             before = nearest

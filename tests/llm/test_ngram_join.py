@@ -57,6 +57,17 @@ def test_matches_all_pairs(table, monkeypatch, block):
     assert len(found) == len(rows)
 
 
+def test_links_count_once_if_blocks_stay_empty(table, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 100)  # two blocks or more for each family of two or three
+    rng = random.Random(8)
+    rows = []
+    for family in range(12):
+        text = [f"w{rng.randrange(10_000)}" for _ in range(90)]
+        rows += [(len(rows) + i, " ".join([*text, f"end{i}"])) for i in range(2 + family % 2)]
+    found = near_duplicates(table(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.links) for r in found} == brute_force(rows)
+
+
 def test_one_of_each_class_stays(table):
     rows = near_copies()
     left = drop_near_duplicates(table([*rows, (None, rows[-1][1])], "doc_id long, text string")).collect()
