@@ -1,8 +1,9 @@
 """Text quality by ordinal regression on graded ratings.
 
-A cumulative-link model with one weight per hashed text feature, shared by all grades, and ordered
-thresholds: P(grade > k) = sigmoid(score - threshold[k]). It gives each document an expected grade
-and the probability of the top grade, by which documents are selected.
+A cumulative-link model with a weight per hashed text feature and grade, and ordered thresholds:
+P(grade > k) = sigmoid(score[k] - threshold[k]), and at most P(grade > k - 1). Grades have weights of
+their own because what makes a text harmful doesn't make it unusable. The model gives each document
+an expected grade and the probability of the top grade, by which documents are selected.
 
 Features are the words' beginnings (so inflected forms share one), their shapes (case, digits and
 signs) and immediate repetitions, each hashed, each as often as it occurs on a logarithmic scale.
@@ -29,8 +30,9 @@ GRADES = 3
 #: Documents stay whose text is good with at least this probability. Good text is far more common
 #: than the rest, so losing some of it would cost more than keeping a doubtful document.
 MIN_GOOD = 0.3
-#: A feature counts if so many of the fitted documents have it; rarer ones only learn single rows by heart.
-MIN_DOCS = 60
+#: A feature counts for a grade if its link with it is so many standard errors from none. This holds for any
+#: number of rated documents: a few are enough for a word that only harmful texts have.
+MIN_ERRORS = 3.0
 KNOWN_WORDS = 1_000_000
 
 
@@ -64,51 +66,49 @@ def text_features(text: str, known: _WordFeatures) -> tuple[np.ndarray, np.ndarr
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    weights: np.ndarray  # one per bucket
+    weights: np.ndarray  # per bucket, one for each threshold
     thresholds: np.ndarray  # ascending, one less than there are grades
 
     def tails(self, buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
         """P(grade > k) for each k."""
-        return _sigmoid(self.weights[buckets] @ values - self.thresholds)
+        return np.minimum.accumulate(_sigmoid(values @ self.weights[buckets] - self.thresholds))
 
 
 def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_ordinal(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, min_docs: int = MIN_DOCS,
+def fit_ordinal(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, min_errors: float = MIN_ERRORS,
                 steps: int = 200, rate: float = 0.3, shrink: float = 1e-5) -> OrdinalModel:
-    """Maximum likelihood by AdaGrad over all rows in each step."""
-    rows = np.repeat(np.arange(len(features), dtype=np.int32), [len(b) for b, _ in features])
+    """Maximum likelihood of each P(grade > k) by AdaGrad over all rows in each step."""
+    n = len(features)
+    rows = np.repeat(np.arange(n, dtype=np.int32), [len(b) for b, _ in features])
     buckets = np.concatenate([b for b, _ in features]).astype(np.int32)
     values = np.concatenate([v for _, v in features]).astype(np.float32)
-    common = np.bincount(buckets, minlength=BUCKETS) >= min_docs
-    rows, buckets, values = (x[common[buckets]] for x in (rows, buckets, values))
-    used = np.flatnonzero(np.bincount(buckets, minlength=BUCKETS))
-    at = np.searchsorted(used, buckets).astype(np.int32)
-    cuts = np.arange(GRADES - 1)
-    above = np.array([(grades > k).mean() for k in cuts]).clip(1e-3, 1 - 1e-3)
-    thresholds = np.minimum.accumulate(np.log(1 / above - 1)[::-1])[::-1]
-    weights, squares, squares_t = np.zeros(len(used)), np.full(len(used), 1e-8), np.full(GRADES - 1, 1e-8)
-    n = len(features)
+    above = (grades[:, None] > np.arange(GRADES - 1)).astype(float)
+    thresholds = np.log(1 / above.mean(0).clip(1e-3, 1 - 1e-3) - 1)
+    norms = np.sqrt(np.bincount(buckets, values ** 2, BUCKETS))
+    parts = []
+    for k in range(GRADES - 1):
+        surprise = above[:, k] - above[:, k].mean()
+        telling = np.abs(np.bincount(buckets, values * surprise[rows], BUCKETS)) > min_errors * surprise.std() * norms
+        has = telling[buckets]
+        used, at = np.unique(buckets[has], return_inverse=True)
+        parts.append((rows[has], values[has], used, at, np.zeros(len(used)), np.full(len(used), 1e-8)))
+    squares_t = np.full(GRADES - 1, 1e-8)
     for _ in range(steps):
-        score = np.bincount(rows, values * weights[at], n)
-        # With tails t[k] = P(grade > k), the grade's probability is t[grade - 1] - t[grade]; the
-        # derivative of its logarithm by the score is 1 - t[grade - 1] - t[grade].
-        tails = np.column_stack([np.ones(n), _sigmoid(score[:, None] - thresholds), np.zeros(n)])
-        high, low = tails[np.arange(n), grades], tails[np.arange(n), grades + 1]
-        slope = 1 - high - low
-        gradient = np.bincount(at, values * slope[rows], len(used)) / n - shrink * weights
-        squares += gradient ** 2
-        weights += rate * gradient / np.sqrt(squares)
-        chance = np.maximum(high - low, 1e-9)
-        moved = np.array([((grades == k) * tails[:, k + 1] * (1 - tails[:, k + 1]) / chance).mean()
-                          - ((grades == k + 1) * tails[:, k + 1] * (1 - tails[:, k + 1]) / chance).mean()
-                          for k in cuts])
+        moved = np.zeros(GRADES - 1)
+        for k, (row, value, used, at, weights, squares) in enumerate(parts):
+            error = above[:, k] - _sigmoid(np.bincount(row, value * weights[at], n) - thresholds[k])
+            gradient = np.bincount(at, value * error[row], len(used)) / n - shrink * weights
+            squares += gradient ** 2
+            weights += rate * gradient / np.sqrt(squares)
+            moved[k] = -error.mean()
         squares_t += moved ** 2
         thresholds = np.maximum.accumulate(thresholds + 0.1 * moved / np.sqrt(squares_t))
-    full = np.zeros(BUCKETS)
-    full[used] = weights
+    full = np.zeros((BUCKETS, GRADES - 1))
+    for k, (_, _, used, _, weights, _) in enumerate(parts):
+        full[used, k] = weights
     return OrdinalModel(full, thresholds)
 
 
@@ -140,7 +140,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, fit_rows: int = FIT_ROWS, i
             .mapInPandas(features, f"id {kind}, grade int, buckets binary, counts binary")
             .toPandas().sort_values(["id", "grade"]))
     if rows.empty:
-        return OrdinalModel(np.zeros(BUCKETS), np.full(GRADES - 1, -5.0))
+        return OrdinalModel(np.zeros((BUCKETS, GRADES - 1)), np.full(GRADES - 1, -5.0))
     pairs = [(np.frombuffer(b, np.int32), np.frombuffer(v, np.float32)) for b, v in zip(rows["buckets"], rows["counts"])]
     return fit_ordinal(pairs, rows["grade"].to_numpy())
 
@@ -150,7 +150,7 @@ def rate_documents(docs: DataFrame, model: OrdinalModel, text_col: str = "text")
 
     Whole texts are rated. Texts that are null or have no words aren't good: their grade is 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # one weight per bucket: 2 MB
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # two weights per bucket: 4 MB
 
     def rate(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = _WordFeatures()

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.quality import fit_quality, grade, rate_documents
@@ -17,6 +18,19 @@ def test_held_out_documents(spark):
     assert model.thresholds[0] <= model.thresholds[1]
 
 
+@pytest.mark.parametrize("rated, fitted", [("sf0.01", "true"), ("sf0.1", "doc_id % 4 <> 1")])
+def test_harmful_texts_go_however_few_are_rated(spark, rated, fitted):
+    def read(tables, name):
+        return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], tables, f"{name}.parquet"))
+
+    labels = read("sf0.1", "labels")
+    model = fit_quality(read(rated, "documents"), read(rated, "labels").where(fitted))
+    found = rate_documents(read("sf0.1", "documents").where("doc_id % 4 = 1"), model)
+    kept = {r.toxic: r.kept for r in found.join(labels.where("quality = 1"), F.col("row.doc_id") == labels.doc_id)
+            .groupBy("toxic").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] <= 0.3 and kept[0] >= 0.98
+
+
 def test_odd_rows(table):
     docs = table([(1, None, 0), (2, "", 0), (3, "fine words", 0), (3, "fine words", 0), (None, "x " * 50_000, 0)],
                  "doc_id long, text string, kept int")
