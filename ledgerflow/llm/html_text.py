@@ -33,16 +33,19 @@ SIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb br
                        "cookie cookies footer login menu nav navbar navigation newsletter notice pagination popup "
                        "promo promoted related reply replies search share sharing sidebar signup social sponsor "
                        "sponsored subscribe toolbar widget".split())
+#: With one of these, as in "no-sidebar", a name tells what stands around the element, not what it is.
+LAYOUT_WORDS = frozenset("has no with without".split())
 
 FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "beside", "in_main")
 #: Blocks of sample pages: the features above, then 1 for content. Made up from common page layouts.
+#: `beside` is 2 within an element for such parts, and 1 if only a name says so, which can be wrong.
 LABELLED_BLOCKS = np.array([
     # A menu before an article, its headline and paragraphs, then footer lines.
-    (1, 1.0, 0, 0.0, 1, 1.0, 1, 0, 0), (1, 1.0, 1, 1.0, 9, 0.0, 1, 0, 0), (9, 0.0, 1, 1.0, 60, 0.0, 0, 1, 1),
+    (1, 1.0, 0, 0.0, 1, 1.0, 2, 0, 0), (1, 1.0, 1, 1.0, 9, 0.0, 2, 0, 0), (9, 0.0, 1, 1.0, 60, 0.0, 0, 1, 1),
     (60, 0.0, 9, 0.0, 3, 0.0, 0, 1, 1), (3, 0.0, 60, 0.0, 85, 0.1, 0, 1, 1), (85, 0.1, 3, 0.0, 1, 0.0, 0, 1, 1),
-    (1, 0.0, 85, 0.1, 12, 0.0, 0, 1, 1), (12, 0.0, 1, 0.0, 0, 0.0, 1, 0, 0), (2, 1.0, 40, 0.0, 35, 0.0, 0, 1, 1),
+    (1, 0.0, 85, 0.1, 12, 0.0, 0, 1, 1), (12, 0.0, 1, 0.0, 0, 0.0, 2, 0, 0), (2, 1.0, 40, 0.0, 35, 0.0, 0, 1, 1),
     (6, 0.0, 1, 1.0, 8, 0.0, 1, 0, 0), (14, 0.2, 70, 0.0, 5, 1.0, 1, 1, 0), (30, 0.0, 25, 0.0, 41, 0.0, 1, 1, 0),
-    (2, 0.0, 14, 0.2, 30, 0.0, 1, 1, 0), (45, 0.0, 2, 0.0, 30, 0.1, 1, 0, 0), (110, 0.0, 8, 0.0, 2, 1.0, 0, 1, 1),
+    (2, 0.0, 14, 0.2, 30, 0.0, 1, 1, 0), (45, 0.0, 2, 0.0, 30, 0.1, 2, 0, 0), (110, 0.0, 8, 0.0, 2, 1.0, 0, 1, 1),
     (4, 0.0, 1, 1.0, 50, 0.0, 0, 1, 1), (2, 0.0, 2, 1.0, 3, 0.0, 0, 1, 1), (1, 0.0, 1, 1.0, 1, 1.0, 0, 1, 1),
     # Pages of plain sections without an article element.
     (2, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0), (2, 1.0, 2, 1.0, 7, 0.0, 0, 0, 0), (7, 0.0, 2, 1.0, 55, 0.0, 0, 0, 1),
@@ -53,6 +56,18 @@ LABELLED_BLOCKS = np.array([
     (3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0), (4, 0.0, 3, 1.0, 3, 1.0, 0, 0, 0), (6, 0.0, 22, 0.1, 30, 0.0, 0, 0, 1),
     (3, 0.0, 2, 1.0, 50, 0.0, 0, 0, 1), (5, 0.0, 1, 1.0, 35, 0.0, 0, 0, 1), (1, 0.0, 3, 1.0, 28, 0.0, 0, 0, 1),
     (5, 0.0, 0, 0.0, 40, 0.0, 0, 0, 1), (2, 0.0, 35, 0.0, 50, 0.0, 0, 0, 1), (1, 0.0, 30, 0.0, 26, 0.0, 0, 0, 1),
+    # Long paragraphs without links in a wrapper named after its sidebar, then real side parts.
+    (70, 0.0, 6, 0.0, 85, 0.0, 1, 0, 1), (85, 0.0, 70, 0.0, 64, 0.1, 1, 0, 1), (64, 0.1, 85, 0.0, 3, 1.0, 1, 0, 1),
+    (130, 0.0, 2, 1.0, 90, 0.0, 1, 0, 1), (90, 0.0, 130, 0.0, 0, 0.0, 1, 0, 1), (40, 0.0, 3, 0.0, 35, 0.0, 1, 0, 0),
+    (70, 0.9, 3, 0.0, 60, 0.9, 1, 0, 0), (80, 0.0, 3, 0.0, 70, 0.0, 2, 0, 0), (75, 0.0, 2, 0.0, 90, 0.0, 1, 1, 0),
+    (120, 0.0, 60, 0.0, 20, 0.5, 2, 1, 0),
+    # Footers, side columns and forms of any length after long text, and short advertisements.
+    (4, 0.0, 250, 0.0, 0, 0.0, 2, 0, 0), (16, 0.0, 180, 0.0, 0, 0.0, 2, 0, 0), (30, 0.0, 60, 0.0, 0, 0.0, 2, 0, 0),
+    (24, 0.0, 90, 0.0, 20, 0.0, 2, 0, 0), (20, 0.0, 24, 0.0, 60, 0.0, 2, 0, 0), (200, 0.0, 120, 0.0, 90, 0.0, 2, 0, 0),
+    (90, 0.0, 9, 0.0, 60, 0.0, 2, 0, 0), (6, 0.0, 45, 0.0, 50, 0.0, 2, 1, 0), (7, 0.0, 2, 1.0, 9, 0.0, 1, 0, 0),
+    (9, 0.0, 80, 0.0, 70, 0.0, 1, 1, 0), (12, 0.0, 150, 0.0, 14, 0.0, 1, 0, 0),
+    # Long comments of readers within an article.
+    (120, 0.0, 60, 0.0, 70, 0.0, 1, 1, 0), (80, 0.0, 120, 0.0, 3, 0.0, 1, 1, 0), (65, 0.0, 20, 0.0, 2, 1.0, 1, 1, 0),
 ], float)
 
 
@@ -61,8 +76,9 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int, int]] = []  # tag, hidden, beside, in_main
+        self.open: list[tuple[str, int, int, int]] = []  # tag, and outside it: hidden, beside, in_main
         self.state = (0, 0, 0)
+        self.articles = 0
         self.linked = 0
         self.blocks: list[tuple[str, int, int, int, int]] = []
         self.text: list[str] = []
@@ -82,17 +98,23 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag not in INLINE:
             self.end_block()
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[\W_]+", v.lower())}
-        named = bool(named & SIDE_WORDS)
+        names = [set(re.split(r"[\W_]+", name)) for k, v in attrs if k in ("class", "id", "role") and v
+                 for name in v.lower().split()]
+        named = tag not in MAIN_TAGS and any(n & SIDE_WORDS and not n & LAYOUT_WORDS for n in names)
         if tag in VOID or tag in LOOSE and not named or tag in ("html", "body"):
             return
+        if tag == "main" or tag == "article" and not self.articles:
+            # Whatever the elements around it are called, they hold the content. Later articles may be comments.
+            self.open = [(t, h, b if b == 2 else 0, m) for t, h, b, m in self.open]
+            self.state = (self.state[0], self.state[1] if self.state[1] == 2 else 0, self.state[2])
+        self.articles += tag == "article"
         hidden, beside, in_main = self.state
         if named and tag in INLINE:
             self.end_block()
         # A header belongs to the content only within an article.
-        beside |= named or tag in SIDE_TAGS or tag == "header" and not in_main
+        beside = max(beside, 2 if tag in SIDE_TAGS or tag == "header" and not in_main else int(named))
         self.open.append((tag, *self.state))
-        self.state = (hidden | (tag in HIDDEN), int(beside), in_main | (tag in MAIN_TAGS))
+        self.state = (hidden | (tag in HIDDEN), beside, in_main | (tag in MAIN_TAGS))
 
     def handle_endtag(self, tag):
         if tag == "a":

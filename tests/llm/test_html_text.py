@@ -1,3 +1,5 @@
+import pytest
+
 from ledgerflow.llm.html_text import content_tree, extract_main_text, main_text
 
 LONG = "Plain words of a paragraph that goes on for a while, as paragraphs in articles do, and then it ends."
@@ -20,6 +22,29 @@ def test_page_without_article_element():
     assert main_text(PLAIN, content_tree()) == f"Head line\n\n{LONG}\n\n{LONG} Again."
 
 
+@pytest.mark.parametrize("page", [
+    '<main class="has-sidebar"><p>{}</p></main>',
+    '<article class="post comments-open"><p>{}</p></article>',
+    '<div class="content sidebar-right"><article><p>{}</p></article></div>',
+    '<main><div id="search-page"><article class="share"><p>{}</p></article></div></main>',
+    '<div class="content no-sidebar"><p>{}</p></div>',
+])
+def test_names_of_wrappers_do_not_hide_the_article(page):
+    side = f'<div class="sidebar"><p>{LONG}</p></div><section id="comments"><article><p>{LONG}</p></article></section>'
+    assert main_text(page.format(LONG), content_tree()) == LONG
+    if "<article" in page:
+        assert main_text(page.format(LONG) + side, content_tree()) == LONG
+
+
+def test_long_text_outweighs_a_name():
+    text = " ".join([LONG] * 5)
+    assert main_text(f'<div class="page widget"><p>{text}</p><p>{text}</p></div>', content_tree()) == f"{text}\n\n{text}"
+    comments = f'<article><p>{text}</p><div id="comments"><p>{text}</p><p>{text}</p></div></article>'
+    assert main_text(comments, content_tree()) == text
+    linked = f'<div class="page widget"><p><a href="x">{text}</a></p></div>'
+    assert main_text(linked, content_tree()) == main_text(f"<aside><p>{text}</p></aside>", content_tree()) == ""
+
+
 def test_odd_pages(table):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>unclosed <b"), (4, "u", "<script>never closed"),
             (5, "u", "<!-- open " + LONG), (6, "u", "<article>" + "<p>word " * 50_000), (6, "u", "</div></p>&#0;&bogus;")]
