@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (byte_bpe, exact_dedup, html_text, language_id, ngram_join, packing, quality,
-                            substring_dedup, url_filter, vector_search)
+                            secret_scan, substring_dedup, url_filter, vector_search)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -79,3 +79,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    return secret_scan.describe_secrets(_table(spark, tables_dir, "documents"))
