@@ -12,8 +12,9 @@ NULL_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Every Unicode whitespace character, plus the information separators U+001C to U+001F that
-# Python's str.split() also treats as whitespace.
+# Every Unicode whitespace character, with the information separators U+001C to U+001F that
+# Python's str.split() also treats as whitespace; as text, and as a pattern for runs of them.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 _WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
 
 

@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import WHITE_SPACE
+
 EASTERN = "America/New_York"
 
 # Accepted layouts, tried after trimming. Month first. Each is rewritten to one canonical
 # text, MARK + 'year|month|day|hour|minute|second|fraction|zone', then split once; the three
 # layouts cannot match the same text.
 MARK = "\u0001"
-_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?\z"
 _ISO_DATE = (r"^(\d{4})-(\d{2})-(\d{2})"
-             r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$")
-_BARE_TIME = r"^(\d{2}):(\d{2}):(\d{2})$"
+             r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\z")
+_BARE_TIME = r"^(\d{2}):(\d{2}):(\d{2})\z"
 _CANONICAL = (
     (_US_DATE, MARK + "$3|$1|$2|$4|$5|$6||"),
     (_ISO_DATE, MARK + "$1|$2|$3|$4|$5|$6|$7|$8"),
@@ -46,7 +48,7 @@ def _int(parts: Column, i: int, default: int | None = None) -> Column:
 def datetime_parts(raw: Column) -> Column:
     """The accepted layouts' fields as array<string>: year, month, day, hour, minute, second,
     fraction, zone; NULL when the text fits no layout."""
-    return F.split(_canonical(F.trim(raw)), r"\|")
+    return F.split(_canonical(F.btrim(raw, F.lit(WHITE_SPACE))), r"\|")
 
 
 def parse_datetime(raw: Column) -> Column:
@@ -74,7 +76,7 @@ def parse_datetime_parts(parts: Column) -> Column:
     zone_minutes = F.when(zone == "Z", F.lit(0)).when(
         zone != "",
         F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")))
+        * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")))
     offset = F.when(parsed.isNotNull(), zone_minutes.cast("int"))
     return F.struct(parsed.alias("parsed"), offset.alias("offset_minutes"))
 

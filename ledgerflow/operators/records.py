@@ -113,15 +113,16 @@ def numbered_repeats(names: Column) -> Column:
 
 
 def header_names(headers: DataFrame, specs: AccountSpecs, width: int) -> DataFrame:
-    """Adds `names`: the header fields in file order, NULL for an empty (unnamed) field."""
+    """Adds `headings`, the header fields in file order, NULL for an empty (unnamed) one, and `names`,
+    the same with repeats told apart."""
     fixed = configured_headers(F.col("account"), specs)
     headers = tokenize(headers, "header_record", width, "_header_fields")
     headers = headers.withColumn("_header_fields", F.slice("_header_fields", 1, F.col("n_fields")))
-    names = F.when(F.col("header_row") > 0,
-                   numbered_repeats(F.col("_header_fields"))).otherwise(fixed)
     missing = F.col("header_record").isNull() & (F.col("header_row") > 0)
-    return headers.withColumn("names", F.when(missing, F.array().cast("array<string>"))
-                              .otherwise(names)).drop("_header_fields")
+    headings = (F.when(missing, F.array().cast("array<string>"))
+                .when(F.col("header_row") > 0, F.col("_header_fields")).otherwise(fixed))
+    return headers.withColumn("headings", headings).withColumn(
+        "names", numbered_repeats(F.col("headings"))).drop("_header_fields")
 
 
 def named(names: Column) -> Column:
@@ -158,8 +159,8 @@ def file_plan(names: DataFrame, layouts: DataFrame) -> DataFrame:
     same_set = F.array_sort(F.array_distinct(own)) == F.array_sort(F.array_distinct(F.col("stored")))
     positions = F.transform(F.col("stored"), lambda s: F.array_position(F.col("names"), s).cast("int"))
     return joined.select(
-        "path", "account", "arrived_at", "names", "n_fields",
-        F.array_join(own, ",").alias("signature"),
+        "path", "account", "arrived_at", "headings", "names", "n_fields",
+        F.array_join(named(F.col("headings")), ",").alias("signature"),
         F.coalesce(same_set, F.lit(False)).alias("accepted"),
         positions.alias("positions"), "stored", "types", "hash_positions", "required_positions")
 
@@ -184,7 +185,7 @@ def data_records(lines: DataFrame, plan: DataFrame, width: int, stored_width: in
     raw = F.slice(F.array(*aligned), 1, F.size("positions"))
     return rec.select(
         "account", "source_file", "record_no", "arrived_at", "accepted",
-        is_blank(F.col("line")).alias("blank"), "names", "fields", raw.alias("raw"),
+        is_blank(F.col("line")).alias("blank"), "headings", "fields", raw.alias("raw"),
         "stored", "types", "hash_positions", "required_positions")
 
 

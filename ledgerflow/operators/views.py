@@ -177,7 +177,7 @@ def card_categories(card: DataFrame, merchants: DataFrame) -> DataFrame:
     """
     dim = (merchants.where(F.col("merchant_id").isNotNull())
            .select(F.col("merchant_id").alias("_mid"), F.col("category").alias("_mcat")))
-    joined = card.join(dim, F.col("Description") == F.col("_mid"), "left")
+    joined = card.join(dim, col_or_null(card, "Description") == F.col("_mid"), "left")
     return joined.withColumn("category", F.coalesce(F.col("_mcat"), col_or_null(card, "Category"))
                              ).drop("_mid", "_mcat")
 

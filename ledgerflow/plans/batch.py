@@ -138,7 +138,7 @@ def write_manifest(store: LedgerStore, plan: DataFrame, staged: DataFrame, load_
                         .otherwise(0).cast("bigint").alias("rows_rejected"),
                         F.lit(load_id).cast("bigint").alias("load_id")))
     store.write_load_table(manifest, "manifest")
-    return store.read("manifest").where(F.col("load_id") == load_id)
+    return store.manifest().where(F.col("load_id") == load_id)
 
 
 def summarize(manifest: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def parsed_files(spark: SparkSession, d: str, specs: AccountSpecs | None = None)
 
 def long_fields(records: DataFrame) -> DataFrame:
     """One row per (record, header position): account, path, record_no, position, name, value."""
-    zipped = F.arrays_zip(F.col("names").alias("n"), F.col("fields").alias("v"))
+    zipped = F.arrays_zip(F.col("headings").alias("n"), F.col("fields").alias("v"))
     return (records.where(~F.col("blank"))
             .select("account", F.col("source_file").alias("path"), "record_no",
                     F.posexplode(zipped).alias("pos", "f"))
@@ -150,14 +150,14 @@ def drop_unnamed_columns(spark: SparkSession, d: str) -> DataFrame:
     headers = rec.file_headers(listed, specs)
     names = rec.header_names(headers, specs, rec.tokenize_width(headers))
     return (names.where(F.col("header_row") > 0)
-            .select("path", F.posexplode("names").alias("pos", "column_name"))
+            .select("path", F.posexplode("headings").alias("pos", "column_name"))
             .where(F.col("column_name").isNotNull() & (F.col("column_name") != ""))
             .select("path", (F.col("pos") + 1).cast("int").alias("position"), "column_name"))
 
 
 def header_signature_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """What the ingest decided on each file; it keeps those not accepted in its table `quarantine`."""
-    return _store(spark, d).read("plans").select("path", "account", "signature", "accepted")
+    return _store(spark, d).file_plans().select("path", "account", "signature", "accepted")
 
 
 # Records as ingested ------------------------------------------------------------------------
@@ -197,10 +197,7 @@ def active_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def required_columns(spark: SparkSession, d: str) -> DataFrame:
-    store = _store(spark, d)
-    venmo = store.raw_table("venmo")
-    if venmo is None:
-        return spark.createDataFrame([], "source_file string, record_no bigint, ID string")
+    venmo = _store(spark, d).typed_rows("venmo")
     return venmo.select("source_file", "record_no", vw.col_or_null(venmo, "ID").alias("ID"))
 
 
@@ -210,7 +207,7 @@ def ingest_rejects(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ingest_manifest(spark: SparkSession, d: str) -> DataFrame:
-    return _store(spark, d).read("manifest").select(
+    return _store(spark, d).manifest().select(
         "path", "account", "status", "archived_name", "rows_kept", "rows_duplicate",
         "rows_rejected")
 
@@ -248,17 +245,14 @@ def dropzone_batch_ingest(spark: SparkSession, d: str) -> DataFrame:
 
 
 # Account rules ------------------------------------------------------------------------------
-def _active_table(spark: SparkSession, d: str, account: str) -> DataFrame | None:
-    raw = _store(spark, d).raw_table(account)
-    return None if raw is None else ing.active(raw)
+def _active_table(spark: SparkSession, d: str, account: str) -> DataFrame:
+    return ing.active(_store(spark, d).typed_rows(account))
 
 
 def signed_amount(spark: SparkSession, d: str) -> DataFrame:
     parts = []
     for account in (*vw.LEDGER_ACCOUNTS, "amazon_digital"):
         raw = _active_table(spark, d, account)
-        if raw is None:
-            continue
         parts.append(raw.select(F.lit(account).alias("account"), "source_file", "record_no",
                                 vw.signed_amount(account, raw).try_cast(money.MONEY_TYPE)
                                 .alias("tx_amount")))
@@ -277,13 +271,8 @@ def _rule_report(spark: SparkSession, d: str, accounts: tuple[str, ...], rule: s
     parts = []
     for account in accounts:
         raw = _active_table(spark, d, account)
-        if raw is None:
-            continue
         parts.append(raw.select(F.lit(account).alias("account"), "source_file", "record_no",
                                 vw.VIEW_RULES[account][rule](raw).cast("string").alias(out)))
-    if not parts:
-        return spark.createDataFrame([], f"account string, source_file string, record_no bigint, "
-                                         f"{out} string")
     return _union(parts)
 
 
@@ -323,9 +312,7 @@ def view_amexcc(spark, d): return _view(spark, d, "amexcc")
 # Matching -----------------------------------------------------------------------------------
 def _card_and_orders(spark: SparkSession, d: str):
     store = _store(spark, d)
-    card = store.raw_table("amexcc")
-    orders = led.view(store, "amazon", _seed(spark, d))
-    return (None if card is None else ing.active(card)), orders
+    return ing.active(store.typed_rows("amexcc")), led.view(store, "amazon", _seed(spark, d))
 
 
 def match_card_orders(spark: SparkSession, d: str) -> DataFrame:

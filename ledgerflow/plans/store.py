@@ -53,6 +53,25 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("missing_columns", T.StringType()),
     T.StructField("load_id", T.LongType()),
 ])
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("account", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("archived_name", T.StringType()),
+    T.StructField("rows_kept", T.LongType()),
+    T.StructField("rows_duplicate", T.LongType()),
+    T.StructField("rows_rejected", T.LongType()),
+    T.StructField("load_id", T.LongType()),
+])
+# What the reports need of the table `plans`.
+PLAN_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("account", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("signature", T.StringType()),
+    T.StructField("accepted", T.BooleanType()),
+    T.StructField("load_id", T.LongType()),
+])
 # What Spark reports for a table that no load has written rows to.
 NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -160,8 +179,13 @@ class LedgerStore:
     def write_load_table(self, df: DataFrame, name: str) -> None:
         self._write_load(df, name, ["load_id"])
 
-    def read(self, name: str) -> DataFrame | None:
-        return self._read(name)
+    def manifest(self) -> DataFrame:
+        """One row for each file that a load listed; a load is complete once it has its rows here."""
+        return self._read("manifest", MANIFEST_SCHEMA)
+
+    def file_plans(self) -> DataFrame:
+        """What each load decided on its files."""
+        return self._read("plans", PLAN_SCHEMA)
 
     def rejects(self) -> DataFrame:
         """Records skipped for a missing required value; no rows if there were none."""
@@ -182,6 +206,12 @@ class LedgerStore:
         rows = self.raw_rows() if rows is None else rows
         return typed_table(rows.where(F.col("account") == account), layout)
 
+    def typed_rows(self, account: str) -> DataFrame:
+        """The raw table of an account; without rows and statement columns if it has no files yet."""
+        table = self.raw_table(account)
+        none = AccountLayout(account, (), (), (), ())
+        return typed_table(self.raw_rows().limit(0), none) if table is None else table
+
     # Merchant dimension --------------------------------------------------------------------
     def merchant_version(self) -> int | None:
         log = self._read("merchant/_log")

@@ -94,10 +94,10 @@ def test_preamble_file_with_rejects(spark):
     view = ledger.view(store, "venmo", _seed(spark)).collect()
     assert [(r.tx_merchant, r.tx_amount, r.tx_note) for r in view] == [
         ("Bo", Decimal("-25.0000"), "two lines")]
-    rejects = store.read("rejects").collect()
+    rejects = store.rejects().collect()
     assert sorted(r.record_no for r in rejects) == [1, 3]
     assert {r.missing_columns for r in rejects} == {"ID"}
-    manifest = store.read("manifest").collect()
+    manifest = store.manifest().collect()
     assert [(m.status, m.rows_kept, m.rows_rejected) for m in manifest] == [("loaded", 1, 2)]
 
 
