@@ -172,12 +172,13 @@ def ingest(spark: SparkSession, store: LedgerStore, files: DataFrame, lines: Dat
 
 def batch_ingest(spark: SparkSession, store: LedgerStore, files: DataFrame, lines: DataFrame,
                  merchants: DataFrame | None = None, specs: AccountSpecs | None = None,
-                 root: str = "dropzone", refresh: bool = True) -> DataFrame:
+                 root: str = "dropzone", refresh: bool = True, load_id: int | None = None,
+                 skip_ignored: bool = False) -> DataFrame:
     """The service's startup job: ingest all pending files, write the manifest, then refresh
     the merchant dimension once every file is in. Returns the per-account summary."""
     from ledgerflow.operators.merchants import refresh_dimension
 
-    run = ingest(spark, store, files, lines, specs, root)
+    run = ingest(spark, store, files, lines, specs, root, load_id=load_id, skip_ignored=skip_ignored)
     manifest = write_manifest(store, run.plan, run.staged, run.load_id)
     if refresh:
         refresh_dimension(store, merchants)
@@ -185,8 +186,9 @@ def batch_ingest(spark: SparkSession, store: LedgerStore, files: DataFrame, line
 
 
 def load_folder(spark: SparkSession, store: LedgerStore, root: str, merchants: DataFrame | None = None,
-                specs: AccountSpecs | None = None, refresh: bool = True) -> DataFrame:
+                specs: AccountSpecs | None = None, refresh: bool = True, load_id: int | None = None,
+                skip_ignored: bool = False) -> DataFrame:
     """Loads all statement files of the folder `root` as one run; returns the summary by account."""
     files, lines = to_tables(assemble_records(read_lines(spark, root)), root, specs)
     return batch_ingest(spark, store, files, lines, merchants, specs,
-                        root.rstrip("/").rsplit("/", 1)[-1], refresh)
+                        root.rstrip("/").rsplit("/", 1)[-1], refresh, load_id, skip_ignored)

@@ -9,7 +9,8 @@ Layout under one root folder (any Hadoop-compatible file system):
     staging/load_id=<n>/           parsed records of one run (lineage cut before tagging)
     rejects/load_id=<n>/           records skipped for a missing required value
     quarantine/load_id=<n>/        files whose columns differ from their account's
-    manifest/load_id=<n>/          one row per listed file: status and row counts
+    manifest/load_id=<n>/          one row per listed file: status and row counts; written last
+    archived/load_id=<n>/          loaded files that were moved out of the drop zone
     merchant/version=<v>/          merchant dimension snapshots
     merchant/_log/                 committed versions; readers only see committed ones
     <table>/version=<v>/           what the step after a merchant version worked out: merchants'
@@ -63,6 +64,11 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("rows_rejected", T.LongType()),
     T.StructField("load_id", T.LongType()),
 ])
+ARCHIVED_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("found", T.BooleanType()),
+    T.StructField("load_id", T.LongType()),
+])
 # What the reports need of the table `plans`.
 PLAN_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -166,6 +172,12 @@ class LedgerStore:
             self.path("loads"))
         return new
 
+    def unfinished_load(self) -> int | None:
+        """The last load's id if it stopped before it was complete. A load of the same files with this
+        id replaces what it left."""
+        last = self._read("loads", LOAD_SCHEMA).agg(F.max("load_id")).first()[0]
+        return None if last is None or self.is_complete(last) else last
+
     def write_stage(self, df: DataFrame, name: str, load_id: int, *by: str) -> DataFrame:
         """Writes an intermediate table of one load, partitioned by `by`, and reads it back."""
         df = df.withColumn("load_id", F.lit(load_id).cast("bigint"))
@@ -183,6 +195,13 @@ class LedgerStore:
         """One row for each file that a load listed; a load is complete once it has its rows here."""
         return self._read("manifest", MANIFEST_SCHEMA)
 
+    def archived(self) -> DataFrame:
+        """Loaded files that were moved out of the drop zone, or weren't `found` there."""
+        return self._read("archived", ARCHIVED_SCHEMA)
+
+    def is_complete(self, load_id: int) -> bool:
+        return not self.manifest().where(F.col("load_id") == load_id).isEmpty()
+
     def file_plans(self) -> DataFrame:
         """What each load decided on its files."""
         return self._read("plans", PLAN_SCHEMA)
