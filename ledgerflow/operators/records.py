@@ -171,11 +171,9 @@ def data_records(lines: DataFrame, plan: DataFrame, width: int, stored_width: in
     Columns: account, source_file, record_no, arrived_at, accepted, blank, fields (this file's
     order, n_fields long) and raw (stored order, NULL where the file lacks the column), plus the
     layout arrays. `stored_width` is the widest stored layout; alignment is written out per
-    position so it compiles with the rest of the projection. Records are dealt out by
-    their key before the costly part, so that it uses every core, however few or large the files.
+    position so it compiles with the rest of the projection.
     """
-    rec = (lines.repartition("source_file", "record_no")
-           .join(plan.withColumnRenamed("path", "source_file"), "source_file"))
+    rec = lines.join(plan.withColumnRenamed("path", "source_file"), "source_file")
     rec = tokenize(rec, "line", width, "_all_fields")
     rec = rec.withColumn("fields", F.slice(F.col("_all_fields"), 1, F.col("n_fields")))
     aligned = []

@@ -169,6 +169,13 @@ def card_charges(raw: DataFrame) -> DataFrame:
                        signed_amount("amexcc", rows).try_cast(MONEY_TYPE).alias("tx_amount"))
 
 
+def card_merchants(raw: DataFrame) -> DataFrame:
+    """Merchant and own category of the active card rows."""
+    rows = active(raw)
+    return rows.select(col_or_null(rows, "Description").alias("tx_merchant"),
+                       col_or_null(rows, "Category").alias("tx_category"))
+
+
 def card_categories(card: DataFrame, merchants: DataFrame) -> DataFrame:
     """Adds `category`: the merchant's manual category if set, else the card row's Category.
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.ingest import (DUPLICATE, MONTH_RULE, kept_records, rejected_records,
+from ledgerflow.operators.ingest import (MONTH_RULE, kept_records, rejected_records,
                                          tag_against_history, with_values, without_configured)
 from ledgerflow.operators.records import (data_records, expected_layouts, file_headers,
                                           file_plan, header_names, layout_widths,
@@ -76,19 +76,18 @@ def append_raw(store: LedgerStore, staged: DataFrame, load_id: int,
                created: Column | None = None, ignoring: AccountSpecs | None = None) -> None:
     """Appends this run's kept records to the raw tables, tagged against all earlier runs.
 
-    Every stored fingerprint has one row that is no duplicate, so only those are looked up. With
-    `ignoring`, records whose fingerprints these specs list are left out.
+    With `ignoring`, records whose fingerprints these specs list are left out.
     """
     batch = kept_records(staged)
     if ignoring:
         batch = without_configured(batch, ignoring)
-    history = store.raw_rows().where((F.col("load_id") < load_id) & (F.col("Tags") != DUPLICATE))
-    tagged = tag_against_history(batch, history, ORDER, RECORD_KEY)
+    tagged = tag_against_history(batch, store.known_prints(batch, load_id), ORDER, RECORD_KEY)
     stamp = created if created is not None else F.unix_seconds(F.current_timestamp())
     store.write_raw(tagged.select(
         F.lit(load_id).cast("bigint").alias("load_id"), "source_file", "record_no",
         "arrived_at", "unique_hash", "Tags", stamp.cast("bigint").alias("created"), "values",
         "account"))
+    store.write_prints(load_id)
 
 
 def write_rejects(store: LedgerStore, staged: DataFrame, load_id: int) -> None:

@@ -405,20 +405,18 @@ def _ledger(spark: SparkSession, d: str) -> DataFrame:
 
 
 def new_merchants(spark: SparkSession, d: str) -> DataFrame:
-    return mer.new_merchants(_ledger(spark, d), _seed(spark, d))
+    return mer.new_merchants(led.merchant_rows(_store(spark, d)), _seed(spark, d))
 
 
 def merchant_categories(spark: SparkSession, d: str) -> DataFrame:
-    ledger = _ledger(spark, d)
-    return mer.merchant_categories(ledger, mer.new_merchants(ledger, _seed(spark, d)))
+    rows = led.merchant_rows(_store(spark, d))
+    return mer.merchant_categories(rows, mer.new_merchants(rows, _seed(spark, d)))
 
 
 def merchant_refresh(spark: SparkSession, d: str) -> DataFrame:
     """Writes the refreshed dimension as a new version and returns that version."""
-    store = LedgerStore(spark, _store(spark, d).root)
     fresh = LedgerStore(spark, new_store_root(spark, "merchants"))
-    dim = mer.merchant_refresh(_seed(spark, d), led.all_transactions(store, _seed(spark, d)))
-    fresh.commit_merchants(dim)
+    fresh.commit_merchants(mer.merchant_refresh(_seed(spark, d), led.merchant_rows(_store(spark, d))))
     return fresh.merchants()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.times import epoch_to_local_date, epoch_to_zone_date
 from ledgerflow.operators.ingest import MONTH_RULE, REAL_ZONE
 from ledgerflow.operators.views import (CANONICAL, LEDGER_ACCOUNTS, account_view, amexcc_view,
-                                        card_charges, empty_view)
+                                        card_charges, card_merchants, empty_view)
 from ledgerflow.plans.store import MERCHANT_SCHEMA, LedgerStore
 
 # Account views registered for SQL, by the names the ledger's users query.
@@ -90,6 +90,19 @@ def all_transactions(store: LedgerStore, merchants: DataFrame | None = None,
     return local_dates(resolve_category(union, dim), time_mode)
 
 
+def merchant_rows(store: LedgerStore, rows: DataFrame | None = None) -> DataFrame:
+    """Merchant and own category of all ledger rows, as those of merchants without a dimension row show
+    them. Card charges are taken without their orders, which change neither."""
+    parts = []
+    for account in LEDGER_ACCOUNTS:
+        raw = store.raw_table(account, rows)
+        if raw is not None:
+            parts.append(card_merchants(raw) if account == "amexcc" else account_view(account, raw))
+    columns = ["tx_merchant", "tx_category"]
+    return reduce(DataFrame.unionByName, [p.select(*columns) for p in parts],
+                  empty_view(store.spark).select(*columns))
+
+
 def monthly_spend(store: LedgerStore, time_mode: str = MONTH_RULE) -> DataFrame:
     """Money in, money out and number of transactions by account and local month.
 

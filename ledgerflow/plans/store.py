@@ -3,6 +3,7 @@
 Layout under one root folder (any Hadoop-compatible file system):
 
     raw/account=<a>/load_id=<n>/   raw rows of one ingest run, one partition per account
+    prints/prefix=<p>/load_id=<n>/ fingerprints that a load brought first, by their first two digits
     layouts/                       frozen stored columns per account
     loads/                         one row per load: its id and what it loaded
     plans/load_id=<n>/             one row per listed file: its columns, and whether it is accepted
@@ -25,11 +26,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.ingest import typed_table
+from ledgerflow.operators.ingest import DUPLICATE, typed_table
 from ledgerflow.operators.records import LAYOUT_SCHEMA, AccountLayout
 
 RAW_SCHEMA = T.StructType([
@@ -46,6 +47,12 @@ RAW_SCHEMA = T.StructType([
 
 LOAD_SCHEMA = T.StructType([T.StructField("load_id", T.LongType()),
                             T.StructField("source", T.StringType())])
+PRINT_SCHEMA = T.StructType([
+    T.StructField("account", T.StringType()),
+    T.StructField("unique_hash", T.StringType()),
+    T.StructField("prefix", T.StringType()),
+    T.StructField("load_id", T.LongType()),
+])
 REJECT_SCHEMA = T.StructType([
     T.StructField("account", T.StringType()),
     T.StructField("source_file", T.StringType()),
@@ -78,6 +85,11 @@ PLAN_SCHEMA = T.StructType([
     T.StructField("accepted", T.BooleanType()),
     T.StructField("load_id", T.LongType()),
 ])
+MERCHANT_LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("load_id", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
 # What Spark reports for a table that no load has written rows to.
 NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -86,6 +98,11 @@ MERCHANT_COLUMNS = ("merchant_id", "city", "region", "country", "phone_number",
 MERCHANT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in MERCHANT_COLUMNS])
 
 
+def hash_prefix(unique_hash: Column) -> Column:
+    """The first two of a fingerprint's hexadecimal digits, by which the table `prints` is partitioned."""
+    return F.substring(unique_hash, 1, 2)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
@@ -167,16 +184,19 @@ class LedgerStore:
         known = loads.where(F.col("source") == source).agg(F.min("load_id")).first()[0]
         if known is not None:
             return known
-        new = (loads.agg(F.max("load_id")).first()[0] or 0) + 1
+        new = self.last_load() + 1
         self.spark.createDataFrame([(new, source)], LOAD_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path("loads"))
         return new
 
+    def last_load(self) -> int:
+        return self._read("loads", LOAD_SCHEMA).agg(F.max("load_id")).first()[0] or 0
+
     def unfinished_load(self) -> int | None:
         """The last load's id if it stopped before it was complete. A load of the same files with this
         id replaces what it left."""
-        last = self._read("loads", LOAD_SCHEMA).agg(F.max("load_id")).first()[0]
-        return None if last is None or self.is_complete(last) else last
+        last = self.last_load()
+        return last if last and not self.is_complete(last) else None
 
     def write_stage(self, df: DataFrame, name: str, load_id: int, *by: str) -> DataFrame:
         """Writes an intermediate table of one load, partitioned by `by`, and reads it back."""
@@ -188,6 +208,22 @@ class LedgerStore:
         self._write_load(df.select(*[f.name for f in RAW_SCHEMA.fields]), "raw",
                          ["account", "load_id"])
 
+    def write_prints(self, load_id: int) -> None:
+        """Notes the fingerprints that a load brought first, for later loads to look up."""
+        new = (self.raw_rows().where((F.col("load_id") == load_id) & ~F.col("Tags").eqNullSafe(DUPLICATE))
+               .select("account", "unique_hash", "load_id", hash_prefix(F.col("unique_hash")).alias("prefix")))
+        self._write_load(new.repartition("prefix"), "prints", ["prefix", "load_id"])
+
+    def known_prints(self, batch: DataFrame, load_id: int) -> DataFrame:
+        """Fingerprints (account, unique_hash) from before a load, of all those that begin like one of `batch`.
+
+        The batch has at most 256 beginnings. They are broadcast, and Spark reads only the partitions
+        that they name.
+        """
+        wanted = batch.select(hash_prefix(F.col("unique_hash")).alias("prefix")).distinct()
+        return (self._read("prints", PRINT_SCHEMA).where(F.col("load_id") < load_id)
+                .join(F.broadcast(wanted), "prefix", "left_semi").select("account", "unique_hash"))
+
     def write_load_table(self, df: DataFrame, name: str) -> None:
         self._write_load(df, name, ["load_id"])
 
@@ -244,12 +280,20 @@ class LedgerStore:
             return None
         return self.spark.read.parquet(self.path(f"merchant/version={version}"))
 
-    def commit_merchants(self, df: DataFrame) -> int:
-        """Writes a new dimension version; it becomes visible only once fully written."""
+    def merchants_from_load(self) -> int:
+        """The last load whose merchants the dimension has; 0 if there is none."""
+        log = self._read("merchant/_log", MERCHANT_LOG_SCHEMA)
+        return log.agg(F.max("load_id")).first()[0] or 0
+
+    def commit_merchants(self, df: DataFrame, load_id: int | None = None) -> int:
+        """Writes a new dimension version; it becomes visible only once fully written.
+
+        `load_id` is the last load that it was refreshed from.
+        """
         version = (self.merchant_version() or 0) + 1
         df.select(*MERCHANT_COLUMNS).write.mode("overwrite").parquet(
             self.path(f"merchant/version={version}"))
-        log = self.spark.createDataFrame([(version,)], "version long").withColumn(
+        log = self.spark.createDataFrame([(version, load_id)], "version long, load_id long").withColumn(
             "committed_at", F.current_timestamp())
         log.write.mode("append").parquet(self.path("merchant/_log"))
         return version

@@ -34,7 +34,11 @@ def statement_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def statement_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "statement_line").select("source_file", "record_no", "line")
+    """All records; dealt out over the cores if the table is stored in fewer pieces than there are."""
+    lines = _table(spark, folder, "statement_line").select("source_file", "record_no", "line")
+    if lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return lines.repartition("source_file", "record_no")
+    return lines
 
 
 def merchant_seed(spark: SparkSession, folder: str) -> DataFrame:
