@@ -216,7 +216,12 @@ def match_orders(card: DataFrame, orders: DataFrame, sign: int = 1) -> DataFrame
 
 def amexcc_view(raw: DataFrame, orders: DataFrame, merchants: DataFrame) -> DataFrame:
     """Card rows with the merchant's manual category and, for shop charges, the product as note."""
-    card = card_categories(match_orders(active(raw), orders), merchants)
+    return card_view(card_categories(match_orders(active(raw), orders), merchants),
+                     "source_file", "record_no")
+
+
+def card_view(card: DataFrame, *more: str | Column) -> DataFrame:
+    """Card rows with `category` and `product` as ledger rows, with the columns `more`."""
     note = F.when((F.col("category") == AMAZON_CATEGORY) & F.col("product").isNotNull(),
                   F.col("product")).otherwise(col_or_null(card, "Extended Details"))
     return card.select(
@@ -226,5 +231,4 @@ def amexcc_view(raw: DataFrame, orders: DataFrame, merchants: DataFrame) -> Data
         _text("Description")(card).alias("tx_merchant"),
         (-_money("Amount")(card)).try_cast(MONEY_TYPE).alias("tx_amount"),
         F.col("category").alias("tx_category"),
-        note.alias("tx_note"),
-        "source_file", "record_no")
+        note.alias("tx_note"), *more)

@@ -21,9 +21,9 @@ from ledgerflow.operators.drain import drain
 from ledgerflow.operators.matching import match_audit as audit_rows
 from ledgerflow.operators.matching import match_card_orders as card_order_pairs
 from ledgerflow.operators.matching import match_card_orders_single as single_pairs
-from ledgerflow.plans import batch, ledger as led
+from ledgerflow.plans import batch, history, ledger as led, undo
 from ledgerflow.plans.store import LedgerStore, new_store_root
-from ledgerflow.plans.workspace import prepared_store
+from ledgerflow.plans.workspace import ingest_tables, prepared_store
 from ledgerflow.sources import tables
 from ledgerflow.sources.dropzone import dropzone_scan as scan_files
 from ledgerflow.spec import DATETIME, NUMERIC, TEXT, AccountSpecs
@@ -31,6 +31,7 @@ from ledgerflow.spec import DATETIME, NUMERIC, TEXT, AccountSpecs
 DEFAULT_AUDIT_DESCRIPTION = "KESTREL MARKETPLACE NA"
 DEFAULT_HISTORY_CUTOFF = datetime(2024, 1, 1)
 DEFAULT_CHANGES_SINCE = "2024-07-01T00:00:00Z"
+DEFAULT_UNDO = ("2024-07-01T00:00:00Z", "2025-01-06T09:00:00Z")
 
 
 # Records straight from the tables ---------------------------------------------------------
@@ -379,6 +380,21 @@ def ledger_changes(spark: SparkSession, d: str, since: str = DEFAULT_CHANGES_SIN
     return led.ledger_changes(_store(spark, d), known, _seed(spark, d))
 
 
+def ledger_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every version of each ledger row, and when it held."""
+    return history.write_history(_store(spark, d), _seed(spark, d))
+
+
+def undo_load(spark: SparkSession, d: str, since: str = DEFAULT_UNDO[0], until: str = DEFAULT_UNDO[1]) -> DataFrame:
+    """Withdraws the files that arrived from `since` to before `until`; the raw rows left, with their tags
+    before and after."""
+    store = ingest_tables(spark, d, name="undo")
+    arrived = F.col("arrived_at")
+    files = store.file_plans().where((arrived >= F.lit(since).cast("timestamp")) & (arrived < F.lit(until).cast("timestamp")))
+    return undo.withdraw_files(store, files.select(F.col("path").alias("source_file"))).select(
+        "account", "source_file", "record_no", "unique_hash", "old_tags", "Tags")
+
+
 def ledger_real_zone(spark: SparkSession, d: str) -> DataFrame:
     store = prepared_store(spark, d, led.REAL_ZONE)
     return led.all_transactions(store, _seed(spark, d), time_mode=led.REAL_ZONE)

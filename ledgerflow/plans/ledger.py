@@ -61,7 +61,7 @@ def union_accounts(views: dict[str, DataFrame],
 def resolve_category(union: DataFrame, merchants: DataFrame) -> DataFrame:
     """tx_category = merchant's manual category, else its learned set, else the row's own.
 
-    tx_merchant matches merchant_id exactly; NULL never matches.
+    tx_merchant matches merchant_id exactly; NULL never matches. Other columns stay.
     """
     dim = (merchants.where(F.col("merchant_id").isNotNull())
            .select(F.col("merchant_id").alias("_mid"), F.col("category").alias("_mcat"),
@@ -69,7 +69,7 @@ def resolve_category(union: DataFrame, merchants: DataFrame) -> DataFrame:
     joined = union.join(dim, F.col("tx_merchant") == F.col("_mid"), "left")
     return joined.select(
         *[F.coalesce("_mcat", "_mlearned", "tx_category").alias(c) if c == "tx_category"
-          else F.col(c) for c in CANONICAL])
+          else F.col(c) for c in union.columns])
 
 
 def local_dates(ledger: DataFrame, time_mode: str = MONTH_RULE) -> DataFrame:

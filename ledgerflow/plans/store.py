@@ -3,7 +3,7 @@
 Layout under one root folder (any Hadoop-compatible file system):
 
     raw/account=<a>/load_id=<n>/   raw rows of one ingest run, one partition per account
-    prints/prefix=<p>/load_id=<n>/ fingerprints that a load brought first, by their first two digits
+    prints/load_id=<n>/prefix=<p>/ fingerprints that a load brought first, by their first two digits
     layouts/                       frozen stored columns per account
     loads/                         one row per load: its id and what it loaded
     plans/load_id=<n>/             one row per listed file: its columns, and whether it is accepted
@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators.ingest import DUPLICATE, typed_table
 from ledgerflow.operators.records import LAYOUT_SCHEMA, AccountLayout
+from ledgerflow.sources.dropzone import decoded_path
 
 RAW_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
@@ -208,11 +209,21 @@ class LedgerStore:
         self._write_load(df.select(*[f.name for f in RAW_SCHEMA.fields]), "raw",
                          ["account", "load_id"])
 
+    def replace_raw(self, rows: DataFrame, parts: DataFrame) -> None:
+        """Replaces the raw rows of `parts` (account, load_id) by those of `rows`, which may have none."""
+        key = ["account", "load_id"]
+        folder = F.regexp_extract(decoded_path(F.col("_metadata.file_path")), "^(.*)/", 1)
+        for part in (self.raw_rows().select(*key, folder.alias("folder")).distinct()
+                     .join(parts, key, "left_semi").collect()):  # one row for each account of a load
+            own = rows.where((F.col("account") == part["account"]) & (F.col("load_id") == part["load_id"]))
+            own.drop(*key).write.mode("overwrite").parquet(part["folder"])
+
     def write_prints(self, load_id: int) -> None:
         """Notes the fingerprints that a load brought first, for later loads to look up."""
         new = (self.raw_rows().where((F.col("load_id") == load_id) & ~F.col("Tags").eqNullSafe(DUPLICATE))
                .select("account", "unique_hash", "load_id", hash_prefix(F.col("unique_hash")).alias("prefix")))
-        self._write_load(new.repartition("prefix"), "prints", ["prefix", "load_id"])
+        (new.drop("load_id").repartition("prefix").write.mode("overwrite").partitionBy("prefix")
+         .parquet(self.path(f"prints/load_id={load_id}")))
 
     def known_prints(self, batch: DataFrame, load_id: int) -> DataFrame:
         """Fingerprints (account, unique_hash) from before a load, of all those that begin like one of `batch`.

@@ -27,6 +27,11 @@ def dropzone_scan(files: DataFrame, root: str = "dropzone") -> DataFrame:
     return listed.withColumn("account", F.regexp_extract("path", pattern, 1))
 
 
+def decoded_path(path: F.Column) -> F.Column:
+    """A path as the file system has it. Spark gives paths percent-encoded, but with plus signs as they are."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def file_name(path_col) -> F.Column:
     return F.regexp_extract(path_col, r"([^/]+)$", 1)
 
