@@ -9,6 +9,7 @@ provider is the only Python step, done per partition with `mapInPandas`.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import pandas as pd
@@ -147,7 +148,7 @@ def call_provider(pending: DataFrame, provider: Provider, batch_size: int = 3,
             out = []
             for start in range(0, len(names), batch_size):
                 batch = names[start:start + batch_size]
-                batch_id = hash((tuple(batch), start)) & 0x7FFFFFFFFFFF
+                batch_id = int(hashlib.sha256("\n".join(batch).encode()).hexdigest()[:15], 16)
                 retries, attempt = retry_limit, 0
                 while retries > 0 and batch:
                     attempt += 1

@@ -21,7 +21,7 @@ from ledgerflow.operators.drain import drain
 from ledgerflow.operators.matching import match_audit as audit_rows
 from ledgerflow.operators.matching import match_card_orders as card_order_pairs
 from ledgerflow.operators.matching import match_card_orders_single as single_pairs
-from ledgerflow.plans import batch, history, ledger as led, undo
+from ledgerflow.plans import batch, history, ledger as led, live_enrichment as live, undo
 from ledgerflow.plans.store import LedgerStore, new_store_root
 from ledgerflow.plans.workspace import ingest_tables, prepared_store
 from ledgerflow.sources import tables
@@ -471,6 +471,14 @@ def apply_merchant_metadata(spark: SparkSession, d: str) -> DataFrame:
     return fresh.merchants()
 
 
+def live_enrichment(spark: SparkSession, d: str) -> DataFrame:
+    """Asks a provider that knows the merchants of provider_entry, a table of fixed size, about all pending
+    ones; returns the log of its calls."""
+    entries = {r["merchant"]: r["entry"] for r in tables.provider_entries(spark, d).toLocalIterator()}
+    store = LedgerStore(spark, new_store_root(spark, "live"))
+    return live.enrich_live(store, live.directory_provider(entries), _seed(spark, d))
+
+
 def merchant_enrichment_drain(spark: SparkSession, d: str) -> DataFrame:
     """Asks the provider directory about all pending merchants until a round fills none; returns
     the final dimension and the round that filled each merchant."""

@@ -14,6 +14,7 @@ Layout under one root folder (any Hadoop-compatible file system):
     archived/load_id=<n>/          loaded files that were moved out of the drop zone
     merchant/version=<v>/          merchant dimension snapshots
     merchant/_log/                 committed versions; readers only see committed ones
+    enrichment/<job>/              names asked for, answers and calls of a live enrichment, by round
     <table>/version=<v>/           what the step after a merchant version worked out: merchants'
                                    categories, names asked for, replies, names filled
 
@@ -24,7 +25,9 @@ replaces its partial output instead of adding to it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyarrow.fs import FileSelector, FileType
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +35,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators.ingest import DUPLICATE, typed_table
 from ledgerflow.operators.records import LAYOUT_SCHEMA, AccountLayout
-from ledgerflow.sources.dropzone import decoded_path
+from ledgerflow.sources.dropzone import decoded_path, file_system
 
 RAW_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
@@ -309,6 +312,20 @@ class LedgerStore:
         log.write.mode("append").parquet(self.path("merchant/_log"))
         return version
 
+    def write_once(self, make: Callable[[], DataFrame], name: str) -> DataFrame:
+        """The table `name`, made and written unless an earlier run has written all of it."""
+        path = self.path(name)
+        files, folder = file_system(path)
+        if files.get_file_info(f"{folder}/_SUCCESS").type != FileType.File:
+            make().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def last_part(self, name: str, key: str) -> int | None:
+        """The highest number among the parts `<key>=<number>` of a table."""
+        files, folder = file_system(self.path(name))
+        parts = files.get_file_info(FileSelector(folder, allow_not_found=True))
+        return max((int(p.base_name.removeprefix(f"{key}=")) for p in parts if p.base_name.startswith(key)), default=None)
+
     def write_step(self, df: DataFrame, name: str) -> DataFrame:
         """Writes what a step works out from the current merchant version, and reads it back."""
         path = self.path(f"{name}/version={self.merchant_version() or 0}")
