@@ -17,6 +17,7 @@ from ledgerflow.functions import money, text, times
 from ledgerflow.operators import enrichment, ingest as ing, merchants as mer, records as rec
 from ledgerflow.operators import views as vw
 from ledgerflow.operators import recurring
+from ledgerflow.operators import name_groups
 from ledgerflow.operators.drain import drain
 from ledgerflow.operators.matching import match_audit as audit_rows
 from ledgerflow.operators.matching import match_card_orders as card_order_pairs
@@ -444,6 +445,11 @@ def merchant_key_variants(spark: SparkSession, d: str) -> DataFrame:
     return mer.merchant_key_variants(_seed(spark, d))
 
 
+def merchant_name_groups(spark: SparkSession, d: str) -> DataFrame:
+    """The ledger's merchant names, grouped over case, punctuation and typing errors."""
+    return name_groups.merchant_name_groups(_ledger(spark, d))
+
+
 def merchant_dimension_merge(spark: SparkSession, d: str) -> DataFrame:
     """Merges merchants stored under several spacings and writes the new dimension version."""
     fresh = LedgerStore(spark, new_store_root(spark, "merchants"))

@@ -129,6 +129,13 @@ def new_store_root(spark: SparkSession, name: str = "ledger") -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to a new folder under the shared work root, and read back."""
+    path = new_store_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class LedgerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
