@@ -166,7 +166,8 @@ def card_charges(raw: DataFrame) -> DataFrame:
     """Active card rows, each once: account, epoch and signed amount, without orders or merchants."""
     rows = active(raw)
     return rows.select(F.lit("amexcc").alias("Account"), _epoch("Date")(rows).alias("tx_date"),
-                       signed_amount("amexcc", rows).try_cast(MONEY_TYPE).alias("tx_amount"))
+                       signed_amount("amexcc", rows).try_cast(MONEY_TYPE).alias("tx_amount"),
+                       "source_file", "record_no")
 
 
 def card_merchants(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import money, text, times
 from ledgerflow.operators import enrichment, ingest as ing, merchants as mer, records as rec
 from ledgerflow.operators import views as vw
-from ledgerflow.operators import recurring
+from ledgerflow.operators import recurring, transfers
 from ledgerflow.operators import name_groups
 from ledgerflow.operators.drain import drain
 from ledgerflow.operators.matching import match_audit as audit_rows
@@ -371,6 +371,12 @@ def ledger_ordered(spark: SparkSession, d: str) -> DataFrame:
     return led.ledger_ordered(_store(spark, d), _seed(spark, d))
 
 
+def own_transfers(spark: SparkSession, d: str, max_days: int = 3) -> DataFrame:
+    """Pairs of rows that are the two sides of a transfer between own accounts. Shop orders aren't money."""
+    accounts = tuple(a for a in vw.LEDGER_ACCOUNTS if a != "amazon")
+    return transfers.own_transfers(led.single_rows(_store(spark, d), accounts), max_days)
+
+
 def ledger_monthly_spend(spark: SparkSession, d: str) -> DataFrame:
     return led.monthly_spend(_store(spark, d))
 

@@ -103,24 +103,31 @@ def merchant_rows(store: LedgerStore, rows: DataFrame | None = None) -> DataFram
                   empty_view(store.spark).select(*columns))
 
 
-def monthly_spend(store: LedgerStore, time_mode: str = MONTH_RULE) -> DataFrame:
-    """Money in, money out and number of transactions by account and local month.
+def single_rows(store: LedgerStore, accounts: tuple[str, ...] = LEDGER_ACCOUNTS,
+                time_mode: str = MONTH_RULE) -> DataFrame:
+    """Account, tx_date and tx_amount of the ledger's transactions, each once, and where it comes from.
 
-    Card charges are taken without their shop orders, so each counts once. Transactions without a
-    date or an account label form groups of their own.
+    Card charges are taken without their shop orders, which repeat some of them.
     """
-    tables = {a: store.raw_table(a) for a in LEDGER_ACCOUNTS}
+    columns = ["source_file", "record_no", "Account", "tx_date", "tx_amount"]
+    tables = {a: store.raw_table(a) for a in accounts}
     parts = [card_charges(raw) if a == "amexcc" else account_view(a, raw)
              for a, raw in tables.items() if raw is not None]
-    columns = ["Account", "tx_date", "tx_amount"]
-    rows = reduce(DataFrame.unionByName, [p.select(*columns) for p in parts],
-                  empty_view(store.spark).select(*columns))
+    return local_dates(reduce(DataFrame.unionByName, [p.select(*columns) for p in parts],
+                              empty_view(store.spark).select(*columns)), time_mode)
+
+
+def monthly_spend(store: LedgerStore, time_mode: str = MONTH_RULE) -> DataFrame:
+    """Money in, money out and number of transactions by account and local month.
+
+    Each transaction counts once. Those without a date or an account label form groups of their own.
+    """
     amount = F.col("tx_amount")
 
     def total(counted: Column, value: Column) -> Column:
         return F.coalesce(F.sum(F.when(counted, value)), F.lit(0)).cast("decimal(28,4)")
 
-    return (local_dates(rows, time_mode)
+    return (single_rows(store, time_mode=time_mode)
             .groupBy("Account", F.trunc("tx_date", "month").alias("month"))
             .agg(total(amount > 0, amount).alias("money_in"),
                  total(amount < 0, -amount).alias("money_out"),
