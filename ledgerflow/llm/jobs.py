@@ -73,7 +73,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     model = quality.fit_quality(docs, _table(spark, tables_dir, "labels"))
     return (quality.rate_documents(docs.select("doc_id", "text"), model)
-            .select("row.doc_id", "expected_grade", "p_usable", "p_good", "kept"))
+            .select("row.doc_id", "expected_grade", "p_harmless", "p_good", "kept"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Text quality by ordinal regression on graded ratings.
 
-A cumulative-link model with a weight per hashed text feature and grade, and ordered thresholds:
-P(grade > k) = sigmoid(score[k] - threshold[k]), and at most P(grade > k - 1). Grades have weights of
-their own because what makes a text harmful doesn't make it unusable. The model gives each document
-an expected grade and the probability of the top grade, by which documents are selected.
+A cumulative-link model with one weight per hashed text feature, shared by all grades, and ordered
+thresholds: P(grade > k) = sigmoid(score - threshold[k]). It gives each document an expected grade and the
+probability of the top grade, by which documents are selected. Harmful texts have the lowest grade: a
+few words make an otherwise good text harmful, so these need the strongest weights.
 
 Features are the words' beginnings (so inflected forms share one), their shapes (case, digits and
 signs) and immediate repetitions, each hashed, each as often as it occurs on a logarithmic scale.
@@ -25,14 +25,13 @@ BUCKETS = 1 << 18
 STEM_CHARS = 5
 #: At most this many rated documents are used for fitting, chosen by a hash of their ids.
 FIT_ROWS = 12_000
-#: 0: unusable text, 1: readable but harmful text, 2: good text.
+#: 0: harmful text, 1: unusable text, 2: good text.
 GRADES = 3
-#: Documents stay whose text is good with at least this probability. Good text is far more common
-#: than the rest, so losing some of it would cost more than keeping a doubtful document.
-MIN_GOOD = 0.3
+#: Documents stay whose text is good with at least this probability.
+MIN_GOOD = 0.6
 #: A feature counts for a grade if its link with it is so many standard errors from none. This holds for any
 #: number of rated documents: a few are enough for a word that only harmful texts have.
-MIN_ERRORS = 3.0
+MIN_ERRORS = 5.0
 KNOWN_WORDS = 1_000_000
 
 
@@ -66,12 +65,12 @@ def text_features(text: str, known: _WordFeatures) -> tuple[np.ndarray, np.ndarr
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    weights: np.ndarray  # per bucket, one for each threshold
+    weights: np.ndarray  # one per bucket
     thresholds: np.ndarray  # ascending, one less than there are grades
 
     def tails(self, buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
         """P(grade > k) for each k."""
-        return np.minimum.accumulate(_sigmoid(values @ self.weights[buckets] - self.thresholds))
+        return _sigmoid(values @ self.weights[buckets] - self.thresholds)
 
 
 def _sigmoid(x):
@@ -79,8 +78,8 @@ def _sigmoid(x):
 
 
 def fit_ordinal(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, min_errors: float = MIN_ERRORS,
-                steps: int = 200, rate: float = 0.3, shrink: float = 1e-5) -> OrdinalModel:
-    """Maximum likelihood of each P(grade > k) by AdaGrad over all rows in each step."""
+                steps: int = 200, rate: float = 0.3, shrink: float = 1e-3) -> OrdinalModel:
+    """Penalised maximum likelihood by AdaGrad over all rows in each step."""
     n = len(features)
     rows = np.repeat(np.arange(n, dtype=np.int32), [len(b) for b, _ in features])
     buckets = np.concatenate([b for b, _ in features]).astype(np.int32)
@@ -88,33 +87,34 @@ def fit_ordinal(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarra
     above = (grades[:, None] > np.arange(GRADES - 1)).astype(float)
     thresholds = np.log(1 / above.mean(0).clip(1e-3, 1 - 1e-3) - 1)
     norms = np.sqrt(np.bincount(buckets, values ** 2, BUCKETS))
-    parts = []
-    for k in range(GRADES - 1):
-        surprise = above[:, k] - above[:, k].mean()
-        telling = np.abs(np.bincount(buckets, values * surprise[rows], BUCKETS)) > min_errors * surprise.std() * norms
-        has = telling[buckets]
-        used, at = np.unique(buckets[has], return_inverse=True)
-        parts.append((rows[has], values[has], used, at, np.zeros(len(used)), np.full(len(used), 1e-8)))
-    squares_t = np.full(GRADES - 1, 1e-8)
+    telling = np.zeros(BUCKETS, bool)
+    for surprise in (above - above.mean(0)).T:
+        telling |= np.abs(np.bincount(buckets, values * surprise[rows], BUCKETS)) > min_errors * surprise.std() * norms
+    has = telling[buckets]
+    rows, values = rows[has], values[has]
+    used, at = np.unique(buckets[has], return_inverse=True)
+    weights, squares, squares_t = np.zeros(len(used)), np.full(len(used), 1e-8), np.full(GRADES - 1, 1e-8)
+    each = np.arange(n)
     for _ in range(steps):
-        moved = np.zeros(GRADES - 1)
-        for k, (row, value, used, at, weights, squares) in enumerate(parts):
-            error = above[:, k] - _sigmoid(np.bincount(row, value * weights[at], n) - thresholds[k])
-            gradient = np.bincount(at, value * error[row], len(used)) / n - shrink * weights
-            squares += gradient ** 2
-            weights += rate * gradient / np.sqrt(squares)
-            moved[k] = -error.mean()
+        score = np.bincount(rows, values * weights[at], n)
+        # A grade's chance is the difference of two tails. Its logarithm grows with the score by 1 less both.
+        tails = np.column_stack([np.ones(n), _sigmoid(score[:, None] - thresholds), np.zeros(n)])
+        high, low = tails[each, grades], tails[each, grades + 1]
+        gradient = np.bincount(at, values * (1 - high - low)[rows], len(used)) / n - shrink * weights
+        squares += gradient ** 2
+        weights += rate * gradient / np.sqrt(squares)
+        steep = tails * (1 - tails) / np.maximum(high - low, 1e-9)[:, None]
+        moved = np.array([(((grades == k) * 1.0 - (grades == k + 1)) * steep[:, k + 1]).mean() for k in range(GRADES - 1)])
         squares_t += moved ** 2
         thresholds = np.maximum.accumulate(thresholds + 0.1 * moved / np.sqrt(squares_t))
-    full = np.zeros((BUCKETS, GRADES - 1))
-    for k, (_, _, used, _, weights, _) in enumerate(parts):
-        full[used, k] = weights
+    full = np.zeros(BUCKETS)
+    full[used] = weights
     return OrdinalModel(full, thresholds)
 
 
 def grade(quality, toxic):
     """The grade of a rated document, from its ratings for quality and toxicity (null: not rated)."""
-    return (F.when(quality == 0, 0).when(toxic == 1, 1).when(quality == 1, 2)).cast("int")
+    return F.when(toxic == 1, 0).when(quality == 0, 1).when(quality == 1, 2).cast("int")
 
 
 def fit_quality(docs: DataFrame, ratings: DataFrame, fit_rows: int = FIT_ROWS, id_col: str = "doc_id",
@@ -140,17 +140,17 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, fit_rows: int = FIT_ROWS, i
             .mapInPandas(features, f"id {kind}, grade int, buckets binary, counts binary")
             .toPandas().sort_values(["id", "grade"]))
     if rows.empty:
-        return OrdinalModel(np.zeros((BUCKETS, GRADES - 1)), np.full(GRADES - 1, -5.0))
+        return OrdinalModel(np.zeros(BUCKETS), np.full(GRADES - 1, -5.0))
     pairs = [(np.frombuffer(b, np.int32), np.frombuffer(v, np.float32)) for b, v in zip(rows["buckets"], rows["counts"])]
     return fit_ordinal(pairs, rows["grade"].to_numpy())
 
 
 def rate_documents(docs: DataFrame, model: OrdinalModel, text_col: str = "text") -> DataFrame:
-    """`docs` as struct `row`, with expected_grade, p_usable, p_good and kept.
+    """`docs` as struct `row`, with expected_grade, p_harmless, p_good and kept.
 
     Whole texts are rated. Texts that are null or have no words aren't good: their grade is 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # two weights per bucket: 4 MB
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # one weight per bucket: 2 MB
 
     def rate(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = _WordFeatures()
@@ -160,8 +160,8 @@ def rate_documents(docs: DataFrame, model: OrdinalModel, text_col: str = "text")
                 buckets, values = text_features(text or "", known)
                 if len(buckets):
                     tails[i] = shared.value.tails(buckets, values)
-            yield pd.DataFrame({"expected_grade": tails.sum(1), "p_usable": tails[:, 0], "p_good": tails[:, 1]})
+            yield pd.DataFrame({"expected_grade": tails.sum(1), "p_harmless": tails[:, 0], "p_good": tails[:, 1]})
 
-    rated = F.pandas_udf(rate, "expected_grade double, p_usable double, p_good double")
+    rated = F.pandas_udf(rate, "expected_grade double, p_harmless double, p_good double")
     return (docs.select(F.struct("*").alias("row"), rated(text_col).alias("rated"))
             .select("row", "rated.*", (F.col("rated.p_good") >= MIN_GOOD).alias("kept")))

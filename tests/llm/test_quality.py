@@ -1,9 +1,11 @@
+import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.quality import fit_quality, grade, rate_documents
+from ledgerflow.llm.quality import fit_ordinal, fit_quality, grade, rate_documents
 
 
 def test_held_out_documents(spark):
@@ -14,7 +16,7 @@ def test_held_out_documents(spark):
     kept = {r.grade: r.kept for r in rated.join(labels, F.col("row.doc_id") == labels.doc_id)
             .groupBy(grade(F.col("quality"), F.col("toxic")).alias("grade"))
             .agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert kept[2] >= 0.98 and kept[0] <= 0.1 and kept[1] < kept[2]
+    assert kept[2] >= 0.98 and kept[1] <= 0.1 and kept[0] <= 0.1
     assert model.thresholds[0] <= model.thresholds[1]
 
 
@@ -31,6 +33,29 @@ def test_harmful_texts_go_however_few_are_rated(spark, rated, fitted):
     assert kept[1] <= 0.3 and kept[0] >= 0.98
 
 
+def test_fit_is_the_most_likely_one():
+    """Compared with the likelihood written out for one row at a time."""
+    rng = np.random.default_rng(3)
+    values = rng.integers(0, 2, (300, 3)).astype(float)
+    grades = np.clip(np.round(1 + values @ [1.0, -1.0, 0.0] + rng.normal(0, 0.7, 300)), 0, 2).astype(int)
+    model = fit_ordinal([(np.arange(3), row) for row in values], grades, min_errors=0, steps=3000)
+
+    def likelihood(weights, thresholds):
+        total = 0
+        for row, found in zip(values, grades):
+            score = sum(w * v for w, v in zip(weights, row))
+            tails = [1, *(1 / (1 + math.exp(t - score)) for t in thresholds), 0]
+            total += math.log(tails[found] - tails[found + 1])
+        return total / len(grades) - 1e-3 / 2 * sum(w * w for w in weights)
+
+    best = likelihood(model.weights[:3], model.thresholds)
+    for i in range(5):
+        for step in (-0.1, 0.1):
+            other = np.concatenate([model.weights[:3], model.thresholds])
+            other[i] += step
+            assert likelihood(other[:3], other[3:]) < best
+
+
 def test_odd_rows(table):
     docs = table([(1, None, 0), (2, "", 0), (3, "fine words", 0), (3, "fine words", 0), (None, "x " * 50_000, 0)],
                  "doc_id long, text string, kept int")
@@ -38,4 +63,4 @@ def test_odd_rows(table):
         rated = rate_documents(docs, fit_quality(docs, table(labels, "doc_id long, quality int, toxic int"))).collect()
         assert len(rated) == 5
         assert all(not r.kept and r.expected_grade == 0 for r in rated if r.row.doc_id in (1, 2))
-        assert all(0 <= r.p_good <= r.p_usable <= 1 for r in rated)
+        assert all(0 <= r.p_good <= r.p_harmless <= 1 for r in rated)
