@@ -18,11 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 #: Elements whose text is never shown as text of the page.
-HIDDEN = frozenset("script style noscript template head title svg math canvas iframe object select button "
-                   "textarea".split())
+HIDDEN = frozenset("script style noscript template head title svg canvas iframe object select button textarea "
+                   "annotation annotation-xml".split())
 #: Elements within a line; every other tag ends a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
-                   "q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+                   "q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr "
+                   "math semantics mrow mi mo mn ms mtext msup msub msubsup mfrac msqrt mroot mover munder mstyle".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that may end without a tag of their own, or whose end says nothing about the page's parts.
 LOOSE = INLINE | VOID | frozenset("p li dt dd tr td th thead tbody tfoot option html body h1 h2 h3 h4 h5 h6".split())
@@ -33,8 +34,12 @@ SIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb br
                        "cookie cookies footer login menu nav navbar navigation newsletter notice pagination popup "
                        "promo promoted related reply replies search share sharing sidebar signup social sponsor "
                        "sponsored subscribe toolbar widget".split())
-#: With one of these, as in "no-sidebar", a name tells what stands around the element, not what it is.
-LAYOUT_WORDS = frozenset("has no with without".split())
+#: Words that may stand beside those in a name: `top-menu`, `related-posts`, `ad-box-2`. With any other word,
+#: as in `social-sciences` or `no-sidebar`, a name says something else.
+PLAIN_WORDS = frozenset("area block bottom box container inner item items left list outer panel posts right section "
+                        "site top wrap wrapper".split())
+#: Names of the content itself, which then has names like `sidebar-right` for what stands around it.
+CONTENT_NAMES = frozenset("article body content entry main page post story text".split())
 
 FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "beside", "in_main")
 #: Blocks of sample pages: the features above, then 1 for content. Made up from common page layouts.
@@ -56,6 +61,13 @@ LABELLED_BLOCKS = np.array([
     (3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0), (4, 0.0, 3, 1.0, 3, 1.0, 0, 0, 0), (6, 0.0, 22, 0.1, 30, 0.0, 0, 0, 1),
     (3, 0.0, 2, 1.0, 50, 0.0, 0, 0, 1), (5, 0.0, 1, 1.0, 35, 0.0, 0, 0, 1), (1, 0.0, 3, 1.0, 28, 0.0, 0, 0, 1),
     (5, 0.0, 0, 0.0, 40, 0.0, 0, 0, 1), (2, 0.0, 35, 0.0, 50, 0.0, 0, 0, 1), (1, 0.0, 30, 0.0, 26, 0.0, 0, 0, 1),
+    # Lists of links that belong to an article.
+    (3, 1.0, 40, 0.0, 4, 1.0, 0, 1, 1), (4, 1.0, 3, 1.0, 5, 1.0, 0, 1, 1), (5, 1.0, 4, 1.0, 2, 0.0, 0, 1, 1),
+    (6, 1.0, 5, 1.0, 0, 0.0, 0, 1, 1),
+    # Short pages: a headline and a paragraph or two, and notes of a line.
+    (1, 0.0, 0, 0.0, 8, 0.0, 0, 0, 1), (8, 0.0, 1, 0.0, 0, 0.0, 0, 0, 1), (3, 0.0, 0, 0.0, 12, 0.0, 0, 0, 1),
+    (12, 0.0, 3, 0.0, 9, 0.0, 0, 0, 1), (9, 0.0, 12, 0.0, 0, 0.0, 0, 0, 1), (5, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
+    (16, 0.1, 4, 0.0, 0, 0.0, 0, 0, 1), (4, 0.0, 3, 1.0, 10, 0.0, 0, 0, 1), (10, 0.0, 4, 0.0, 2, 1.0, 0, 0, 1),
     # Long paragraphs without links in a wrapper named after its sidebar, then real side parts.
     (70, 0.0, 6, 0.0, 85, 0.0, 1, 0, 1), (85, 0.0, 70, 0.0, 64, 0.1, 1, 0, 1), (64, 0.1, 85, 0.0, 3, 1.0, 1, 0, 1),
     (130, 0.0, 2, 1.0, 90, 0.0, 1, 0, 1), (90, 0.0, 130, 0.0, 0, 0.0, 1, 0, 1), (40, 0.0, 3, 0.0, 35, 0.0, 1, 0, 0),
@@ -71,6 +83,13 @@ LABELLED_BLOCKS = np.array([
 ], float)
 
 
+@lru_cache(maxsize=10_000)
+def names_side_part(name: str) -> bool:
+    """Whether a class, id or role means a part beside the content."""
+    words = {word for word in re.split(r"[\W\d_]+", name) if word}
+    return not words.isdisjoint(SIDE_WORDS) and words <= SIDE_WORDS | PLAIN_WORDS
+
+
 class _Blocks(HTMLParser):
     """Collects (text, words, linked words, beside, in_main) for each block of a page."""
 
@@ -98,9 +117,8 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag not in INLINE:
             self.end_block()
-        names = [set(re.split(r"[\W_]+", name)) for k, v in attrs if k in ("class", "id", "role") and v
-                 for name in v.lower().split()]
-        named = tag not in MAIN_TAGS and any(n & SIDE_WORDS and not n & LAYOUT_WORDS for n in names)
+        names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()]
+        named = bool(names) and tag not in MAIN_TAGS and CONTENT_NAMES.isdisjoint(names) and any(map(names_side_part, names))
         if tag in VOID or tag in LOOSE and not named or tag in ("html", "body"):
             return
         if tag == "main" or tag == "article" and not self.articles:

@@ -45,6 +45,18 @@ def test_long_text_outweighs_a_name():
     assert main_text(linked, content_tree()) == main_text(f"<aside><p>{text}</p></aside>", content_tree()) == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    (f'<div class="social-sciences"><p>{LONG}</p></div>', LONG),
+    ("<h1>Bread</h1><p>Mix flour and water, wait, then bake it.</p>", "Bread\n\nMix flour and water, wait, then bake it."),
+    (f"<article><p>{LONG} <math><mi>x</mi><mo>=</mo><mn>2</mn></math> so</p></article>", f"{LONG} x=2 so"),
+    (f'<article><p>{LONG}</p><ul><li><a href="x">One source</a><li><a href="y">More</a></ul></article>',
+     f"{LONG}\n\nOne source\n\nMore"),
+    (f'<div class="related-posts"><p>{LONG}</p></div><div id="top-menu"><p>{LONG}</p></div>', ""),
+])
+def test_only_side_parts_are_left_out(page, text):
+    assert main_text(page, content_tree()) == text
+
+
 def test_odd_pages(table):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>unclosed <b"), (4, "u", "<script>never closed"),
             (5, "u", "<!-- open " + LONG), (6, "u", "<article>" + "<p>word " * 50_000), (6, "u", "</div></p>&#0;&bogus;")]
