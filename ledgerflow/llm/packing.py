@@ -8,7 +8,7 @@ batches take as many documents as the token budget allows at the bucket's length
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import shuffle_partitions, written
@@ -58,15 +58,21 @@ def best_boundaries(levels: np.ndarray, counts: np.ndarray, buckets: int = BUCKE
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int = BUCKETS,
-                   token_budget: int = TOKEN_BUDGET) -> DataFrame:
-    """One row per row of `docs`: id, n_tokens, bucket_length, batch (within its bucket), slot.
+                   token_budget: int = TOKEN_BUDGET, keep: tuple[str, ...] = (), length: Column | None = None) -> DataFrame:
+    """One row per row of `docs`: id, n_tokens, bucket_length, batch (within its bucket), slot, and the
+    columns `keep`.
+
+    `length` is each document's number of tokens, by default its words and signs. A tokenizer's counts
+    keep batches within the budget exactly.
 
     Every document is in exactly one batch. Batches of a bucket are full but for the last. A
     document longer than the budget fills a batch by itself; empty and null texts have length 0
     and share a batch size of `token_budget` documents. Repeated rows are packed as often as they
     occur. An empty table gives no rows.
     """
-    lengths = written(docs.select(F.col(id_col).alias("id"), token_count(F.col(text_col)).alias("n_tokens"))
+    n_tokens = (token_count(F.col(text_col)) if length is None else length).alias("n_tokens")
+    kept = F.struct(*[F.col(f"`{c}`") for c in keep] or [F.lit(None).alias("none")]).alias("kept")
+    lengths = written(docs.select(F.col(id_col).alias("id"), n_tokens, kept)
                       .withColumn("level", length_level(F.col("n_tokens"))), "lengths")
     histogram = lengths.groupBy("level").count().orderBy("level").toPandas()
     if histogram.empty:
@@ -90,4 +96,5 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return (placed.withColumn("number", number).join(F.broadcast(offsets), key)
             .withColumn("number", F.col("number") + F.col("offset"))
             .select(F.col("id").alias(id_col), "n_tokens", "bucket_length",
-                    F.floor(F.col("number") / fits).alias("batch"), (F.col("number") % fits).alias("slot")))
+                    F.floor(F.col("number") / fits).alias("batch"), (F.col("number") % fits).alias("slot"),
+                    *[F.col("kept")[c].alias(c) for c in keep]))

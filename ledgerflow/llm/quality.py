@@ -106,7 +106,7 @@ def fit_ordinal(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarra
         steep = tails * (1 - tails) / np.maximum(high - low, 1e-9)[:, None]
         moved = np.array([(((grades == k) * 1.0 - (grades == k + 1)) * steep[:, k + 1]).mean() for k in range(GRADES - 1)])
         squares_t += moved ** 2
-        thresholds = np.maximum.accumulate(thresholds + 0.1 * moved / np.sqrt(squares_t))
+        thresholds = np.sort(thresholds + 0.1 * moved / np.sqrt(squares_t))
     full = np.zeros(BUCKETS)
     full[used] = weights
     return OrdinalModel(full, thresholds)
