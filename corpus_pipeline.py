@@ -35,7 +35,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    """Each document's batch and slot in it, with the text to train on."""
+    return packing.pack_documents(docs, keep=("text",))
 
 
 STAGES = [
