@@ -22,7 +22,7 @@ from ledgerflow.operators.drain import drain
 from ledgerflow.operators.matching import match_audit as audit_rows
 from ledgerflow.operators.matching import match_card_orders as card_order_pairs
 from ledgerflow.operators.matching import match_card_orders_single as single_pairs
-from ledgerflow.plans import batch, history, ledger as led, live_enrichment as live, undo
+from ledgerflow.plans import batch, history, ledger as led, live_enrichment as live, repair, undo
 from ledgerflow.plans.store import LedgerStore, new_store_root
 from ledgerflow.plans.workspace import ingest_tables, prepared_store
 from ledgerflow.sources import tables
@@ -162,6 +162,12 @@ def header_signature_quarantine(spark: SparkSession, d: str) -> DataFrame:
     return _store(spark, d).file_plans().select("path", "account", "signature", "accepted")
 
 
+def repair_quarantined_files(spark: SparkSession, d: str) -> DataFrame:
+    """Loads the quarantined files whose column names differ only in case or white space."""
+    store = ingest_tables(spark, d, name="repair")
+    return repair.repair_quarantined(store, tables.statement_lines(spark, d))
+
+
 # Records as ingested ------------------------------------------------------------------------
 def _store(spark: SparkSession, d: str) -> LedgerStore:
     return prepared_store(spark, d)

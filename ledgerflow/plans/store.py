@@ -80,13 +80,20 @@ ARCHIVED_SCHEMA = T.StructType([
     T.StructField("found", T.BooleanType()),
     T.StructField("load_id", T.LongType()),
 ])
-# What the reports need of the table `plans`.
 PLAN_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("account", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("headings", T.ArrayType(T.StringType())),
+    T.StructField("names", T.ArrayType(T.StringType())),
+    T.StructField("n_fields", T.IntegerType()),
     T.StructField("signature", T.StringType()),
     T.StructField("accepted", T.BooleanType()),
+    T.StructField("positions", T.ArrayType(T.IntegerType())),
+    T.StructField("stored", T.ArrayType(T.StringType())),
+    T.StructField("types", T.ArrayType(T.StringType())),
+    T.StructField("hash_positions", T.ArrayType(T.IntegerType())),
+    T.StructField("required_positions", T.ArrayType(T.IntegerType())),
     T.StructField("load_id", T.LongType()),
 ])
 MERCHANT_LOG_SCHEMA = T.StructType([
