@@ -1,16 +1,16 @@
 """URL verdicts: explicit rules first, then logistic regression on host and path.
 
 The model sees hashed character n-grams of the host and the path. It is trained from a small
-labelled table of URLs, put together below from words that unwanted and ordinary sites carry in
-their names.
+labelled table of URLs that lies beside this module.
 """
 
 from __future__ import annotations
 
-import itertools
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from importlib import resources
 
 import numpy as np
 import pandas as pd
@@ -20,50 +20,37 @@ from pyspark.sql import functions as F
 ALLOW, BLOCK = "allow", "block"
 BUCKETS = 1 << 16
 NGRAMS = (3, 4, 5)
-
-#: Words of gambling, adult, medicine, tracking, spam and piracy sites.
-UNWANTED = ("casino poker bet bets betting slots jackpot roulette lottery win gamble adult xxx porn sex nude cams "
-            "escort hentai pills pharmacy viagra cialis meds steroid ads adserver track tracker tracking click clicks "
-            "popup affiliate spam farm linkfarm seo backlinks cheap free replica loans payday crypto-doubler warez "
-            "crack keygen torrent pirate").split()
-#: Words of ordinary sites.
-ORDINARY = ("news daily times post herald library museum school college university science physics history garden "
-            "kitchen recipes travel hotel city council health clinic hospital music theatre film books review journal "
-            "weather sports football cycling chess software developer docs wiki forum photo art design market shop "
-            "store bank law energy water forest river mountain ocean island village street bakery coffee tea bread "
-            "other mother weather this that them these nation station notion relation then thing there").split()
-SITES = ("example.com", "example.net", "example.org")
-HOSTS = ("{}", "www.{}", "m.{}", "blog.{}")
-PATHS = ("/", "/en/1204", "/de/88.html", "/fr/5310/", "/es/17")
+#: URLs are blocked from this chance on. Ordinary pages are far more common than unwanted ones.
+MIN_CHANCE = 0.6
 
 #: Host and path beginnings with their verdict.
 RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
 
 
 def labelled_urls() -> list[tuple[str, str, int]]:
-    """(host, path, 1 if unwanted) for names of one and of two words on every kind of host."""
-    rows = []
-    for label, words in ((0, ORDINARY), (1, UNWANTED)):
-        names = words + [f"{a}{'-' if i % 2 else ''}{b}" for i, (a, b) in
-                         enumerate(zip(words * 3, words[1:] + words[5:] + words[11:] + words))]
-        places = itertools.cycle(itertools.product(HOSTS, SITES, PATHS))
-        for name in names:
-            for host, site, path in itertools.islice(places, 7):
-                rows.append((f"{host.format(name)}.{site}", path, label))
-    return rows
+    """(host, path, 1 if unwanted) of the table `labelled_urls.csv`: ordinary sites of many kinds, and sites
+    for gambling, sex, pills, piracy, advertising and spam."""
+    table = resources.files(__package__).joinpath("labelled_urls.csv").read_text().splitlines()[1:]
+    rows = [re.fullmatch(r"\w+://([^/?#]*)([^?#]*).*,([01])", line).groups() for line in table]
+    return [(host, path, int(unwanted)) for host, path, unwanted in rows]
 
 
 def _features(host: str, path: str) -> np.ndarray:
-    """Buckets of the different n-grams of host and path, each told apart by where it stands."""
+    """Buckets of the different n-grams of host and path, each told apart by where it stands.
+
+    The host's ending, such as `com`, says little about a site and is left out.
+    """
+    host = host.rpartition(".")[0] or host
     found = {f"{where}{text[i:i + n]}" for where, text in (("h", f".{host}."), ("p", path))
              for n in NGRAMS for i in range(len(text) - n + 1)}
     return np.array([zlib.crc32(x.encode("utf-8", "replace")) % BUCKETS for x in found], np.int64)
 
 
 @lru_cache(maxsize=1)
-def fit_url_model(steps: int = 200, rate: float = 0.2, shrink: float = 1e-4) -> np.ndarray:
-    """Weights by bucket; the last one is the intercept."""
-    hosts, paths, labels = zip(*labelled_urls())
+def fit_url_model(rows: tuple[tuple[str, str, int], ...] | None = None, steps: int = 200, rate: float = 0.2,
+                  shrink: float = 1e-4) -> np.ndarray:
+    """Weights by bucket from labelled (host, path, unwanted); the last one is the intercept."""
+    hosts, paths, labels = zip(*(rows or labelled_urls()))
     features = [_features(h, p) for h, p in zip(hosts, paths)]
     sizes = np.array([len(f) for f in features])
     rows, at, y = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(features), np.array(labels)
@@ -122,5 +109,5 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             .withColumn("fits", matching_rule(F.col("host"), F.col("path"), rules))
             .withColumn("block_chance", chance("host", "path"))
             .select(F.col("id").alias(id_col), "host", "path", F.col("fits.rule").alias("rule"),
-                    F.coalesce("fits.verdict", F.when(F.col("block_chance") >= 0.5, BLOCK).otherwise(ALLOW))
+                    F.coalesce("fits.verdict", F.when(F.col("block_chance") >= MIN_CHANCE, BLOCK).otherwise(ALLOW))
                     .alias("verdict"), "block_chance"))

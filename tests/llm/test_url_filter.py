@@ -1,4 +1,4 @@
-from ledgerflow.llm.url_filter import judge_urls
+from ledgerflow.llm.url_filter import MIN_CHANCE, block_chance, fit_url_model, judge_urls, labelled_urls
 
 
 def judge(table, urls):
@@ -19,6 +19,15 @@ def test_rules_and_parts(table):
     ]
 
 
+def test_held_out_urls():
+    rows, blocked = labelled_urls(), {0: [], 1: []}
+    for fold in range(5):
+        weights = fit_url_model(tuple(row for i, row in enumerate(rows) if i % 5 != fold))
+        for host, path, unwanted in rows[fold::5]:
+            blocked[unwanted].append(block_chance(host, path, weights) >= MIN_CHANCE)
+    assert sum(blocked[0]) <= 0.12 * len(blocked[0]) and sum(blocked[1]) >= 0.45 * len(blocked[1])
+
+
 def test_model_on_unseen_sites(table):
     # Invented host names that aren't in the training table.
     bad = ["http://royal-casino-bonus.example.com/a", "http://www.pokerbets24.example.org/b", "http://buy-pills.example.com/"]
