@@ -15,7 +15,7 @@ from ledgerflow.functions.money import (MONEY_TYPE, money_digits, money_from_dig
                                         render_stored_money)
 from ledgerflow.functions.text import clean_text, is_missing
 from ledgerflow.functions.times import (datetime_parts, local_to_epoch, local_to_epoch_real_zone,
-                                        parse_datetime, parse_datetime_parts)
+                                        parse_datetime_parts)
 from ledgerflow.spec import DATETIME, NUMERIC, TEXT
 
 DUPLICATE = "duplicate"
