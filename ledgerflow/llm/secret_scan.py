@@ -1,13 +1,14 @@
 """Secrets in texts: fixed patterns, and a conditional random field for what these miss.
 
 The patterns find assignments to names like `password`, access key ids and long hexadecimal numbers.
-The field looks at every other word that can be a secret: it has no white space, eight characters or
-more, and a digit. Such a word is cut into runs of letters and digits, and single signs. Each gets the
-tag begin, inside or outside, by its shape, the words around it and the kind of file, and so that the
-tags of the whole word fit best together (Viterbi). All other words are outside.
+The field looks at every word of eight characters or more; shorter ones are too short for a secret.
+Such a word is cut into runs of letters and digits, and single signs. Each gets the tag begin, inside or
+outside, by its shape, the words around it and the kind of file, and so that the tags of the whole word
+fit best together (Viterbi). Most words have shapes that no surroundings can make a secret. That is
+worked out once for each shape.
 
 The field is trained on made-up lines: sentences, settings and logs, with random secrets or with
-harmless things that also have digits.
+harmless things, both with and without digits.
 """
 
 from __future__ import annotations
@@ -32,13 +33,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
-MAYBE_SECRET = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
+LONG_WORD = re.compile(r"\S{%d,}" % MIN_LENGTH)
 TOKEN = re.compile(r"[^\W_]+|\S")
 WORD = re.compile(r"[^\W\d_]+")
+TURN = re.compile(r"[0-9][^0-9]|[a-z][A-Z]")  # from digits to letters, or from small letters to capitals
 OUTSIDE, BEGIN, INSIDE = range(3)
 NEVER = -1e9
-SLOTS = 1 << 14  # weights that features share by their hash
-TRAINING_LINES = 1200
+SLOTS = 1 << 14  # weights that features share by their hash: the first half for shapes, the other for what is around
+TRAINING_LINES = 1600
 
 #: Lines for training; {} stands for a secret in the first list and for something harmless in the second.
 SECRET_LINES = (
@@ -52,7 +54,11 @@ SAFE_LINES = (
     "Call us at {} before noon.", "released on {} in all regions", "version={}", "order {} was shipped", "from {} to",
     "see {} for details", "write to {} with questions", "the server {} is down", "id: {},", "price = {}", "({})",
     'timestamp: "{}",', "Rufen Sie {} an.", "le {} au soir", "el número {} de la calle", "{}", "size={}&page=2",
-    "chapter {} explains it", "build {} passed", "*** {} ***")
+    "chapter {} explains it", "build {} passed", "*** {} ***", "the password is {}", "this token was {} yesterday",
+    "a secret {} of the town", "the key to {} is patience", "{}: 12", "import {}", "Das ist {} und gut.", "c'est {} ici")
+
+SYLLABLES = ("the an tion er ing re ver lich keit ein sch en heit zu ment eux que eau ción ado mente los con pro per ble "
+             "ous al is or ti de na ra ter ung st au be ge ñ é ö str th ly ed").split()
 
 
 def _pick(rng: random.Random, letters: str, low: int, high: int) -> str:
@@ -71,9 +77,22 @@ def _made_up(rng: random.Random, secret: bool) -> str:
             lambda: f"{_pick(rng, lower, 2, 4)}_{_pick(rng, lower, 3, 5)}_{_pick(rng, mixed, 20, 36)}",
             lambda: ".".join(_pick(rng, mixed + "-_", 16, 40) for _ in range(3)),
             lambda: "-".join(_pick(rng, "0123456789abcdef", n, n) for n in (8, 4, 4, 4, 12)),
-            lambda: _pick(rng, mixed + "!#%&*?$", 10, 16)))()
-        return made if any(c in digits for c in made) else made + rng.choice(digits)
+            lambda: _pick(rng, mixed + "!#%&*?$", 10, 16),
+            lambda: _pick(rng, lower + lower.upper(), 14, 40),
+            lambda: _pick(rng, lower + lower.upper() + "!#%&*?$", 12, 20)))()
+        return made
     name, number = _pick(rng, lower, 4, 9), lambda low, high: _pick(rng, digits, low, high)
+    if rng.random() < 0.5:
+        words = ["".join(rng.choices(SYLLABLES, k=rng.randint(2, 5))) for _ in range(4)]
+        return rng.choice((
+            lambda: " ".join(words), lambda: " ".join(words).title(), lambda: f"{words[0]}, {words[1]}. {words[2]}",
+            lambda: words[0].upper(), lambda: "-".join(words[:3]), lambda: "_".join(words[:3]),
+            lambda: "_".join(words[:2]).upper(), lambda: words[0] + words[1].title() + words[2].title(),
+            lambda: f"https://{words[0]}.example/{words[1]}/{words[2]}.html", lambda: f"{words[0]}@{words[1]}.example",
+            lambda: f"{words[0]}.{words[1]}({words[2]})", lambda: f'<{words[0]} {words[1]}="{words[2]}">',
+            lambda: f"{words[0]}.{words[1]}{words[2].title()}{words[3].title()}({words[0]}{words[3].title()})",
+            *[lambda: rng.choice((words[0], words[0].title())) + rng.choice("-=#*%$&.!?") * rng.randint(1, 5)] * 4,
+            *[lambda: rng.choice("-=#*_.") * rng.randint(8, 24)] * 2))()
     return rng.choice((
         lambda: f"+{number(2, 2)} {number(3, 3)} {number(6, 7)}", lambda: f"{number(3, 3)}-{number(4, 4)}",
         lambda: f"{number(3, 3)}-{number(3, 3)}-{number(4, 4)}", lambda: ".".join(number(1, 3) for _ in range(4)),
@@ -95,15 +114,28 @@ def labelled_lines(count: int = TRAINING_LINES, seed: int = 0) -> list[tuple[str
     return lines
 
 
-def _kind(token: str) -> str:
-    """What a token is made of: a sign as it is, or the kinds of characters and how many."""
+@lru_cache(1 << 16)
+def token_shape(token: str) -> tuple[str, str, int]:
+    """What a token is made of: a sign as it is, or the kinds of characters and how many; its share of
+    vowels and number of letters; how often the kind of characters turns."""
     if not token[0].isalnum():
-        return token
-    digits = sum(map(str.isdigit, token))
-    letters = token[:64]
-    case = "" if digits == len(token) else "a" if letters.islower() else "A" if letters.isupper() else (
-        "Aa" if letters.istitle() else "aA")
-    return f"{case}{'9' if digits else ''}{len(token).bit_length()}"
+        return token, "00", 0
+    low = token.lower()
+    letters = len(token) if token.isalpha() else sum(map(str.isalpha, token))
+    vowels = sum(map(low.count, "aeiouy")) * 5 // (letters or 1)
+    case = ("" if not letters else "a" if token.islower() else "c" if low == token.upper() else
+            "A" if token.isupper() else "Aa" if token.istitle() else "aA")
+    turns = 0 if token.isalpha() and case != "aA" else min(len(TURN.findall(token)), 4)
+    return f"{case}{'9' if letters < len(token) else ''}{len(token).bit_length()}", f"{vowels}{letters.bit_length()}", turns
+
+
+@lru_cache(1 << 14)
+def shape_features(shapes: tuple[tuple[str, str, int], ...], size: int) -> list[list[int]]:
+    """The hashed features that each token of a word has by the shapes of the word's tokens alone."""
+    kinds = ["", *(kind for kind, _, _ in shapes), ""]
+    return [[crc32(f.encode()) % (SLOTS // 2) for f in (
+        "all", f"k{own}", f"p{kinds[i]}", f"n{kinds[i + 2]}", f"v{letters}", f"t{turns}{own}", f"l{size}{own}", f"s{size}",
+        f"pk{kinds[i]} {own}", f"nk{own} {kinds[i + 2]}")] for i, (own, letters, turns) in enumerate(shapes)]
 
 
 def file_kind(text: str) -> str:
@@ -112,41 +144,56 @@ def file_kind(text: str) -> str:
     return f"{min(signs * 400 // (len(text) + 400), 9).bit_length()}"
 
 
-def candidate_words(text: str) -> Iterator[tuple[list[re.Match], list[list[int]]]]:
-    """Each word that can be a secret: its tokens, and the hashed features of each."""
+def candidate_words(text: str, tagger: Tagger | None = None) -> Iterator[tuple[list[re.Match], list[list[int]]]]:
+    """Each word that can be a secret: its tokens, and the hashed features of each.
+
+    With a `tagger`, without the words that it finds to be none whatever is around them.
+    """
     kind_of_file = None
-    for found in MAYBE_SECRET.finditer(text):
+    for found in LONG_WORD.finditer(text):
+        shapes = tuple(map(token_shape, TOKEN.findall(found.group())))
         start, end = found.span()
-        if end - start < MIN_LENGTH:
+        size = (end - start).bit_length()
+        if tagger and not tagger.may_be_secret(shapes, size):
             continue
         kind_of_file = kind_of_file or file_kind(text)
         earlier = ["", "", *WORD.findall(text[max(0, start - 40):start].lower())][-2:]
         later = WORD.search(text, end, end + 20)
         after = later.group().lower() if later else ""
-        tokens = list(TOKEN.finditer(text, start, end))
-        kinds = ["", *(_kind(token.group()) for token in tokens), ""]
-        size, features = (end - start).bit_length(), []
-        for i, token in enumerate(tokens, start=1):
-            own, word = kinds[i], token.group()
-            letters = [c for c in word[:64].lower() if c.isalpha()]
-            vowels = sum(c in "aeiouy" for c in letters) * 5 // (len(letters) or 1)
-            turns = len(re.findall(r"[0-9][^0-9]", word[:64]))  # from digits to letters
-            features.append([crc32(f.encode()) % SLOTS for f in (
-                "all", f"k{own}", f"p{kinds[i - 1]}", f"n{kinds[i + 1]}", f"v{vowels}{len(letters).bit_length()}",
-                f"t{min(turns, 4)}{own}", f"l{size}{own}", f"s{size}", f"w{earlier[-1]}", f"x{earlier[-2]}",
-                f"a{after}", f"f{kind_of_file}{own}", f"pk{kinds[i - 1]} {own}", f"nk{own} {kinds[i + 1]}")])
-            if word.isalpha():
-                earlier.append(word.lower())
+        tokens, features = list(TOKEN.finditer(text, start, end)), []
+        for token, (own, _, _), shape in zip(tokens, shapes, shape_features(shapes, size)):
+            features.append(shape + [SLOTS // 2 + i * (SLOTS // 8) + crc32(f.encode()) % (SLOTS // 8) for i, f in enumerate(
+                (earlier[-1], earlier[-2], after, f"{kind_of_file}{own}"))])
+            if token.group().isalpha():
+                earlier.append(token.group().lower())
         yield tokens, features
 
 
+class Tagger:
+    """Weights of the features for each tag, and of neighbouring tags."""
+
+    def __init__(self, weights: np.ndarray, links: np.ndarray):
+        self.weights, self.links = weights, links.tolist()
+        around = weights[SLOTS // 2:].reshape(4, SLOTS // 8, 3)
+        #: The most that the four features of a token's surroundings can speak for a tag against outside.
+        self.most = (around - around[..., :1]).max(1).sum(0)
+        self.may_be_secret = lru_cache(1 << 16)(self._may_be_secret)
+
+    def __reduce__(self):
+        return Tagger, (self.weights, np.array(self.links))
+
+    def _may_be_secret(self, shapes: tuple[tuple[str, str, int], ...], size: int) -> bool:
+        """Whether a word with tokens of these shapes can be tagged in any surroundings."""
+        return any(best_tags((self.weights[shape_features(shapes, size)].sum(1) + self.most).tolist(), self.links))
+
+
 def sum_exp(values: np.ndarray, axis: int) -> np.ndarray:
     top = values.max(axis, keepdims=True)
     return np.log(np.exp(values - top).sum(axis)) + top.squeeze(axis)
 
 
-def fit_tagger(lines: list[tuple[str, int, int]], rounds: int = 80, penalty: float = 1e-3):
-    """Weights of the features and of neighbouring tags, by the likelihood of the lines' tags."""
+def fit_tagger(lines: list[tuple[str, int, int]], rounds: int = 80, penalty: float = 1e-3) -> Tagger:
+    """The tagger under which the lines' tags are most likely."""
     words, tags = [], []
     for text, start, end in lines:
         for tokens, features in candidate_words(text):
@@ -190,7 +237,7 @@ def fit_tagger(lines: list[tuple[str, int, int]], rounds: int = 80, penalty: flo
             mean += 0.1 * (change - mean)
             square += 0.01 * (change ** 2 - square)
             values += 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    return weights, moves + forbidden
+    return Tagger(weights, moves + forbidden)
 
 
 def best_tags(scores: list[list[float]], links: list[list[float]]) -> list[int]:
@@ -206,13 +253,11 @@ def best_tags(scores: list[list[float]], links: list[list[float]]) -> list[int]:
     return tags[::-1]
 
 
-def tagged_spans(text: str, model) -> Iterator[tuple[int, int]]:
+def tagged_spans(text: str, model: Tagger) -> Iterator[tuple[int, int]]:
     """Start and end of each secret that the field finds."""
-    weights, links = model
-    links = links.tolist()
-    for tokens, features in candidate_words(text):
+    for tokens, features in candidate_words(text, model):
         start = end = 0
-        for token, tag in zip(tokens, best_tags(weights[features].sum(1).tolist(), links)):
+        for token, tag in zip(tokens, best_tags(model.weights[features].sum(1).tolist(), model.links)):
             if tag != INSIDE:
                 if end - start >= MIN_LENGTH:
                     yield start, end
