@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import money, text, times
-from ledgerflow.operators.ingest import short_hash
+from ledgerflow.operators.ingest import short_hash, with_values
+from ledgerflow.operators.records import AccountLayout, layout_widths
+from ledgerflow.spec import DATETIME, NUMERIC, TEXT
 
 
 def _eval(spark, values, expr, kind="string"):
@@ -89,3 +91,16 @@ def test_real_zone(spark):
 def test_short_hash(spark):
     h = "592fe84a4bc68893328ce2eefbab5509d94b5494308584ddf4092fe424b49f62"
     assert _eval(spark, [h], short_hash) == ["592fe...9f62"]
+
+
+def test_costly_steps_of_typing_run_once_for_each_field(spark, capsys):
+    layout = AccountLayout("a", ("Note", "Date", "Amount"), (TEXT, DATETIME, NUMERIC), (0, 1, 2), ())
+    rows = spark.createDataFrame(
+        [("a", [" x  y", "01/05/2024", "$-0.00"], list(layout.types), [0, 1, 2], [], list(layout.names)),
+         ("a", ["NA", "soon", "1.23456"], list(layout.types), [0, 1, 2], [], list(layout.names))],
+        "account string, raw array<string>, types array<string>, hash_positions array<int>, "
+        "required_positions array<int>, stored array<string>")
+    typed = with_values(rows, layout_widths({"a": layout}))
+    assert [r["values"] for r in typed.collect()] == [["x y", "1704430800", "-0.0000"], [None, None, "1.2346"]]
+    typed.explain()
+    assert capsys.readouterr().out.count(r"[^0-9.\-]") == 1
