@@ -7,6 +7,7 @@ import random
 from ledgerflow.plans import batch
 from ledgerflow.plans.store import LedgerStore, new_store_root
 from ledgerflow.sources.files import assemble_records, read_lines
+from ledgerflow.streaming.ingest import start_stream
 
 HEADER = "Transaction Date,Post Date,Description,Category,Type,Amount,Memo\n"
 
@@ -50,3 +51,25 @@ def test_a_folder_with_odd_names_loads_once(spark, tmp_path):
     charges = store.raw_table("chasecc").orderBy("record_no").collect()
     assert [(r.Description, float(r.Amount)) for r in charges] == [
         ('5" PIPE', -2.0), ("CAFE", -3.0), ("CAFE", -4.0)]
+
+
+def test_files_are_read_once(spark, tmp_path, monkeypatch):
+    """A load goes on when its files are gone after they were read, as a batch and as a stream."""
+    store = LedgerStore(spark, new_store_root(spark, "once"))
+    folder = tmp_path / "dropzone" / "newbank"
+    folder.mkdir(parents=True)
+    plan_files = batch.plan_files
+
+    def without_files(*args):
+        for path in folder.iterdir():
+            path.unlink()
+        return plan_files(*args)
+
+    monkeypatch.setattr(batch, "plan_files", without_files)
+    (folder / "a.csv").write_text('Day,Note\n1,x\n2,"y\nz"\n')
+    batch.load_folder(spark, store, f"{tmp_path}/dropzone", refresh=False)
+    (folder / "b.csv").write_text("Day,Note\n1,x\n3,w\n")
+    start_stream(spark, f"{tmp_path}/dropzone", store, f"{tmp_path}/progress").awaitTermination()
+    rows = {(r.source_file[-5:], r.record_no, *r["values"], r.Tags) for r in store.raw_rows().collect()}
+    assert rows == {("a.csv", 1, "1", "x", ""), ("a.csv", 2, "2", "y z", ""),
+                    ("b.csv", 1, "1", "x", "duplicate"), ("b.csv", 2, "3", "w", "")}
