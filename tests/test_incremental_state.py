@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.merchants import merchant_categories, new_merchants, refresh_dimension
 from ledgerflow.plans import batch
 from ledgerflow.plans.ledger import all_transactions
-from ledgerflow.plans.store import LedgerStore, new_store_root
+from ledgerflow.plans.store import RAW_SCHEMA, LedgerStore, new_store_root
 
 CARD = "Date,Description,Amount,Extended Details,Category\n"
 SHOP = "Order Date,Product Name,Total Owed,Purchase Order Number,Order ID\n"
@@ -47,3 +47,22 @@ def test_refresh_reads_new_loads_only(spark):
         assert sorted(map(tuple, found)) == sorted(map(tuple, known + want))
         assert store.merchants_from_load() == last
     assert ("SHOP", "Food,Fun") in map(tuple, found) and ("NEW", None) in map(tuple, found)
+
+
+def test_later_loads_find_fingerprints_in_few_files(spark):
+    store = LedgerStore(spark, new_store_root(spark, "merged"))
+    # Made-up rows: 17 loads with 40 fingerprints each.
+    rows = spark.range(17 * 40).select((F.col("id") % 17 + 1).alias("load_id"), F.lit("card").alias("account"),
+                                       F.sha2(F.col("id").cast("string"), 256).alias("unique_hash"), F.lit("").alias("Tags"))
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in RAW_SCHEMA.fields if f.name not in rows.columns}
+    rows = rows.withColumns(missing).persist()
+    store.write_raw(rows)
+    store.write_prints(*range(1, 18))
+    known = store.known_prints(rows, 18)
+    assert sorted(map(tuple, known.collect())) == sorted(map(tuple, rows.select("account", "unique_hash").collect()))
+    assert len(known.inputFiles()) <= 32
+    assert store.known_prints(rows, 17).count() == 16 * 40 and store.known_prints(rows, 16).count() == 15 * 40
+    # A load that is written again changes what was merged.
+    store.write_raw(rows.where("load_id = 3").limit(1))
+    store.write_prints(3)
+    assert store.known_prints(rows, 18).count() == 16 * 40 + 1
